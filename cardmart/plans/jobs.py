@@ -329,3 +329,108 @@ def orphan_matches(spark, data_dir):
     """Staged matches whose event is not in the event dimension."""
     w = _wh(spark, data_dir)
     return qa.orphan_matches(w.stage_raw_results, w.dim_event, w.raw_results)
+
+
+# ---------------------------------------------------------- page extraction
+
+
+class _PageRun:
+    """The stored pages of a data folder, shredded once per run.
+
+    The element table is the output of the only Python step; it is
+    checkpointed to the shared checkpoint folder so every later join reads
+    it instead of re-parsing the pages.
+    """
+
+    def __init__(self, spark, data_dir):
+        from ..session import checkpoint_root
+        from ..sources.pages import page_elements
+        from ..sources.raw import read_pages
+
+        checkpoint_root(spark)
+        self.pages = read_pages(spark, data_dir)
+        self.elements = page_elements(self.pages).checkpoint(eager=True)
+        self._links = None
+
+    @property
+    def links(self):
+        from ..operators import extraction as ex
+
+        if self._links is None:
+            self._links = ex.event_links(self.pages, self.elements)
+        return self._links
+
+    @property
+    def fetches(self):
+        from ..operators import extraction as ex
+
+        return ex.linked_fetches(self.pages, self.links)
+
+
+def page_elements(spark, data_dir):
+    """Positioned elements of every usable stored page."""
+    from ..sources.pages import page_elements as shred
+    from ..sources.raw import read_pages
+
+    return shred(read_pages(spark, data_dir))
+
+
+def page_quarantine(spark, data_dir):
+    """Stored fetches that cannot be scraped, with the reason."""
+    from ..operators import extraction as ex
+    from ..sources.raw import read_pages
+
+    return ex.page_quarantine(read_pages(spark, data_dir))
+
+
+def fetch_history(spark, data_dir):
+    """Per page url: fetches, failures, first and last fetch, versions."""
+    from ..operators import extraction as ex
+    from ..sources.raw import read_pages
+
+    return ex.fetch_history(read_pages(spark, data_dir))
+
+
+def event_links(spark, data_dir):
+    """Qualifying event links found on category pages."""
+    return _PageRun(spark, data_dir).links
+
+
+def infobox_pairs(spark, data_dir):
+    """Infobox key-value pairs of every linked event-page fetch."""
+    from ..operators import extraction as ex
+
+    r = _PageRun(spark, data_dir)
+    return ex.infobox_pairs(r.elements, r.fetches)
+
+
+def extract_infobox_table(spark, data_dir):
+    """One wide infobox row per linked event-page fetch."""
+    from ..operators import extraction as ex
+
+    r = _PageRun(spark, data_dir)
+    return ex.extract_infobox_table(r.elements, r.fetches)
+
+
+def extract_results_table(spark, data_dir):
+    """Raw result rows of every linked event-page fetch."""
+    from ..operators import extraction as ex
+
+    r = _PageRun(spark, data_dir)
+    return ex.extract_results_table(r.elements, r.fetches).drop("row")
+
+
+def results_header_map(spark, data_dir):
+    """Header spellings of results tables and their canonical columns."""
+    from ..operators import extraction as ex
+
+    r = _PageRun(spark, data_dir)
+    return ex.results_header_map(r.pages, r.elements)
+
+
+def page_event_labels(spark, data_dir):
+    """Event label of every linked event-page fetch."""
+    from ..operators import extraction as ex
+
+    r = _PageRun(spark, data_dir)
+    return ex.page_event_labels(r.elements, r.fetches)
