@@ -24,9 +24,21 @@ def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _weighted(w: Warehouse) -> DataFrame:
-    return weighted_result_metrics(
-        w.fact_match_metrics, w.bridge_match_wrestler, w.dim_event, w.dim_match_type, w.dim_title, w.dim_wrestler
-    )
+    """The weighted result report, checkpointed once per warehouse.
+
+    Jobs read it several times (winners against losers, credits against
+    main events); the checkpoint in the shared folder means the warehouse
+    behind it is computed once and the plans stay short.
+    """
+    if getattr(w, "_weighted", None) is None:
+        from ..session import checkpoint_root
+
+        checkpoint_root(w.spark)
+        w._weighted = weighted_result_metrics(
+            w.fact_match_metrics, w.bridge_match_wrestler, w.dim_event, w.dim_match_type, w.dim_title,
+            w.dim_wrestler,
+        ).checkpoint(eager=True)
+    return w._weighted
 
 
 # ------------------------------------------------------------------ staging
@@ -434,3 +446,105 @@ def page_event_labels(spark, data_dir):
 
     r = _PageRun(spark, data_dir)
     return ex.page_event_labels(r.elements, r.fetches)
+
+
+# ------------------------------------------------------- history and graphs
+
+
+def head_to_head(spark, data_dir):
+    """Wins each way for every pair of sides that met as winner and loser."""
+    from ..operators import history
+
+    return history.head_to_head(_weighted(_wh(spark, data_dir)))
+
+
+def win_streaks(spark, data_dir):
+    """Longest run of consecutive wins of every side."""
+    from ..operators import history
+
+    return history.win_streaks(_weighted(_wh(spark, data_dir)))
+
+
+def title_history(spark, data_dir):
+    """Per title: matches, events, years and distinct winners."""
+    from ..operators import history
+
+    w = _wh(spark, data_dir)
+    return history.title_history(w.report_match_metrics, _weighted(w))
+
+
+def result_type_by_year(spark, data_dir):
+    """Counts and shares of each result type per year."""
+    from ..operators import history
+
+    return history.result_type_by_year(_wh(spark, data_dir).stage_raw_results)
+
+
+def opponent_components(spark, data_dir):
+    """Connected circles of sides that shared matches."""
+    from ..operators import graph
+
+    return graph.opponent_components(_weighted(_wh(spark, data_dir)))
+
+
+def participant_win_rank(spark, data_dir):
+    """Random-surfer score over the who-beat-whom graph."""
+    from ..operators import graph
+
+    return graph.participant_win_rank(_weighted(_wh(spark, data_dir)))
+
+
+# ----------------------------------------------------------- approximations
+
+
+def approx_participants_by_year(spark, data_dir):
+    """Estimated distinct sides per year."""
+    from ..operators import approx
+
+    return approx.approx_participants_by_year(_weighted(_wh(spark, data_dir)))
+
+
+def approx_duration_quantiles(spark, data_dir):
+    """Approximate duration quartiles and 90th percentile per match type."""
+    from ..operators import approx
+
+    return approx.approx_duration_quantiles(_wh(spark, data_dir).report_match_metrics)
+
+
+def approx_frequent_participants(spark, data_dir):
+    """Most frequently credited names with their counts."""
+    from ..operators import approx
+
+    return approx.approx_frequent_participants(cr.weighted_participant_credits(_weighted(_wh(spark, data_dir))))
+
+
+# ------------------------------------------------------ batches and variants
+
+
+def merge_scrape_batches(spark, data_dir):
+    """Current card of every event: the rows of its latest fetch."""
+    from ..operators import batches
+
+    return batches.current_results(read_raw(spark, data_dir, "raw_results"))
+
+
+def scrape_change_log(spark, data_dir):
+    """Matches added, removed and edited between consecutive fetches."""
+    from ..operators import batches
+
+    return batches.scrape_change_log(read_raw(spark, data_dir, "raw_results"))
+
+
+def participant_name_variants(spark, data_dir):
+    """Names differing only in case, accents, punctuation or spacing."""
+    from ..operators import names
+
+    return names.participant_name_variants(_wh(spark, data_dir).dim_wrestler)
+
+
+def near_duplicate_pages(spark, data_dir):
+    """Pairs of stored event pages under different urls with nearly the same text."""
+    from ..operators import similarity
+    from ..sources.raw import read_pages
+
+    return similarity.near_duplicate_pages(read_pages(spark, data_dir))
