@@ -548,3 +548,46 @@ def near_duplicate_pages(spark, data_dir):
     from ..sources.raw import read_pages
 
     return similarity.near_duplicate_pages(read_pages(spark, data_dir))
+
+
+# --------------------------------------------------------------- streaming
+
+
+def stream_results_upsert(spark, data_dir):
+    """Current card per event, from result rows read as a stream."""
+    from ..sources.raw import table_path
+    from ..streaming import upserts
+
+    return upserts.stream_results_upsert(spark, table_path(data_dir, "raw_results"))
+
+
+def stream_infobox_upsert(spark, data_dir):
+    """Latest infobox row per event label, from infobox rows read as a stream."""
+    from ..sources.raw import table_path
+    from ..streaming import upserts
+
+    return upserts.stream_infobox_upsert(spark, table_path(data_dir, "raw_infobox"))
+
+
+def stream_match_type_counts(spark, data_dir):
+    """Count of staged matches per match type, from a stream of result rows."""
+    from ..sources.raw import table_path
+    from ..streaming import upserts
+
+    return upserts.stream_match_type_counts(spark, table_path(data_dir, "raw_results"))
+
+
+def stream_first_appearances(spark, data_dir):
+    """First sighting of every participant name, from a stream of result rows."""
+    from ..sources.raw import table_path
+    from ..streaming import upserts
+
+    return upserts.stream_first_appearances(spark, table_path(data_dir, "raw_results"))
+
+
+def stream_page_quarantine(spark, data_dir):
+    """Failed page fetches quarantined from a stream of pages."""
+    from ..sources.raw import table_path
+    from ..streaming import upserts
+
+    return upserts.stream_page_quarantine(spark, table_path(data_dir, "event_pages"))
