@@ -591,3 +591,36 @@ def stream_page_quarantine(spark, data_dir):
     from ..streaming import upserts
 
     return upserts.stream_page_quarantine(spark, table_path(data_dir, "event_pages"))
+
+
+# ---------------------------------------------------------------- learning
+
+
+def match_duration_model(spark, data_dir):
+    """Predicted length of recent matches, learned from earlier ones."""
+    from ..operators import learning
+
+    return learning.match_duration_model(_wh(spark, data_dir).report_match_metrics)
+
+
+def stipulation_type_classifier(spark, data_dir):
+    """A learned match type for held-out and untyped stipulations."""
+    from ..operators import learning
+
+    w = _wh(spark, data_dir)
+    return learning.stipulation_type_classifier(w.stage_raw_results, w.dim_match_type)
+
+
+def match_type_clusters(spark, data_dir):
+    """Stipulation texts grouped into clusters of similar match types."""
+    from ..operators import learning
+
+    return learning.match_type_clusters(_wh(spark, data_dir).stage_raw_results)
+
+
+def participant_name_resolution(spark, data_dir):
+    """Which differently written names stand for the same side."""
+    from ..operators import resolution
+    from ..operators.dimensions import cleaned_participants
+
+    return resolution.participant_name_resolution(cleaned_participants(_wh(spark, data_dir).stage_raw_results))
