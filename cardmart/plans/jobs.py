@@ -624,3 +624,36 @@ def participant_name_resolution(spark, data_dir):
     from ..operators.dimensions import cleaned_participants
 
     return resolution.participant_name_resolution(cleaned_participants(_wh(spark, data_dir).stage_raw_results))
+
+
+# -------------------------------------------------------------- whole runs
+
+
+def build_event_warehouse(spark, data_dir):
+    """Rebuild every model and report its size and publication."""
+    from . import build
+
+    sizes, checks = build.build_event_warehouse(spark, data_dir)
+    checks.count()  # the checks run after the build; failures are reported, never raised
+    return sizes
+
+
+def export_reports_csv(spark, data_dir):
+    """Write the reports as CSV folders; the match report read back."""
+    from . import build
+
+    return build.export_reports_csv(spark, data_dir)
+
+
+def load_scraped_files(spark, data_dir):
+    """Scraped CSV folders loaded as all-string raw tables."""
+    from . import build
+
+    return build.load_scraped_files(spark, data_dir)
+
+
+def event_analytics_report(spark, data_dir):
+    """The analytics report over the warehouse, as one long table."""
+    from . import build
+
+    return build.event_analytics_report(spark, data_dir)
