@@ -361,44 +361,60 @@ def match_type_debuts(matches: DataFrame, results: DataFrame, phrases: Iterable[
 # ---------------------------------------------------------------- landmarks
 
 
-def attendance_landmarks(by_year: DataFrame) -> DataFrame:
-    """Flag the latest, highest and lowest years of attendance by year."""
-    y = _year_int()
-    t = F.col("total_attendance")
-    marks = by_year.agg(
-        F.max(y).alias("_latest"),
-        F.max_by(y, F.struct(t, y)).alias("_highest"),
-        F.min_by(y, F.struct(t, -y)).alias("_lowest"),
+def _yearly_series(by_year: DataFrame, value: str) -> DataFrame:
+    """The whole yearly series as one array of (year, value) structs.
+
+    A yearly series has at most one row per event year, and staged years
+    lie in a fixed span, so the array's size is bounded by that span.
+    """
+    return by_year.agg(
+        F.array_sort(F.collect_list(F.struct(_year_int().alias("y"), F.col("event_year").alias("event_year"),
+                                             F.col(value).alias("v")))).alias("s")
     )
-    j = _one_row_join(by_year, marks)
-    return j.select(
-        "event_year",
-        "total_attendance",
-        (y == F.col("_latest")).alias("is_latest"),
-        (y == F.col("_highest")).alias("is_highest"),
-        (y == F.col("_lowest")).alias("is_lowest"),
+
+
+def attendance_landmarks(by_year: DataFrame) -> DataFrame:
+    """Flag the latest, highest and lowest years of attendance by year.
+
+    Flags are independent; ties on the total go to the later year.
+    """
+    s = _yearly_series(by_year, "total_attendance")
+    pick = F.col("s")
+    latest = F.array_max(F.transform(pick, lambda x: x["y"]))
+    highest = F.array_max(F.transform(pick, lambda x: F.named_struct(F.lit("v"), x["v"], F.lit("y"), x["y"])))["y"]
+    lowest = F.array_min(F.transform(pick, lambda x: F.named_struct(F.lit("v"), x["v"], F.lit("ny"), -x["y"])))["ny"]
+    marks = s.select(F.explode("s").alias("x"), latest.alias("_l"), highest.alias("_h"), (-lowest).alias("_lo"))
+    return marks.select(
+        F.col("x.event_year").alias("event_year"),
+        F.col("x.v").alias("total_attendance"),
+        (F.col("x.y") == F.col("_l")).alias("is_latest"),
+        (F.col("x.y") == F.col("_h")).alias("is_highest"),
+        (F.col("x.y") == F.col("_lo")).alias("is_lowest"),
     )
 
 
 def duration_landmarks(by_year: DataFrame) -> DataFrame:
-    """Label one year each as latest, then highest, then lowest mean minutes."""
-    s = by_year.filter(F.col("mean_minutes").isNotNull()).select("event_year", "mean_minutes")
-    y = _year_int()
-    m = F.col("mean_minutes")
-    latest = s.agg(F.max(y).alias("_latest"))
-    s1 = _one_row_join(s, latest)
-    rest = s1.filter(y != F.col("_latest"))
-    highest = rest.agg(F.max_by(y, F.struct(m, y)).alias("_highest"))
-    s2 = _one_row_join(s1, highest)
-    rest2 = s2.filter((y != F.col("_latest")) & (F.col("_highest").isNull() | (y != F.col("_highest"))))
-    lowest = rest2.agg(F.min_by(y, F.struct(m, -y)).alias("_lowest"))
-    s3 = _one_row_join(s2, lowest)
+    """Label one year each as latest, then highest, then lowest mean minutes.
+
+    Each label is taken among the years not yet labelled; ties go to the
+    later year.
+    """
+    s = _yearly_series(by_year.filter(F.col("mean_minutes").isNotNull()), "mean_minutes")
+    arr = F.col("s")
+    latest = F.array_max(F.transform(arr, lambda x: x["y"]))
+    rest = F.filter(arr, lambda x: x["y"] != latest)
+    highest = F.array_max(F.transform(rest, lambda x: F.named_struct(F.lit("v"), x["v"], F.lit("y"), x["y"])))["y"]
+    rest2 = F.filter(rest, lambda x: x["y"] != F.coalesce(highest, F.lit(-1)))
+    lowest = -F.array_min(F.transform(rest2, lambda x: F.named_struct(F.lit("v"), x["v"], F.lit("ny"), -x["y"])))["ny"]
+    marks = s.select(F.explode("s").alias("x"), latest.alias("_l"), highest.alias("_h"), lowest.alias("_lo"))
+    y = F.col("x.y")
     label = (
-        F.when(y == F.col("_latest"), F.lit("latest"))
-        .when(y == F.col("_highest"), F.lit("highest"))
-        .when(y == F.col("_lowest"), F.lit("lowest"))
+        F.when(y == F.col("_l"), F.lit("latest"))
+        .when(y == F.col("_h"), F.lit("highest"))
+        .when(y == F.col("_lo"), F.lit("lowest"))
     )
-    return s3.select("event_year", "mean_minutes", label.alias("label"))
+    return marks.select(F.col("x.event_year").alias("event_year"), F.col("x.v").alias("mean_minutes"),
+                        label.alias("label"))
 
 
 def title_duration_landmarks(by_year_title: DataFrame) -> DataFrame:
