@@ -3,10 +3,14 @@ three reports, built from the two raw tables.
 
 ``Warehouse`` wires the model functions together, parents before
 children.  Each model is built lazily on first use and memoised, so a job
-that needs one report plans only that report and its parents.  With
-``materialize_dir`` set, every table model is written once as Parquet and
-read back, so children read their parents from storage instead of
-re-parsing the raw text, and lineage stays short.
+that needs one report plans only that report and its parents.
+
+The two staging models are written once as Parquet (in ``materialize_dir``
+or a new folder below the shared checkpoint folder) and read back: eight
+models read them, and a staged column is a chain of regular expressions
+that the optimizer would otherwise copy into every filter and projection
+that uses it.  With ``materialize_dir`` set, every table model is also
+written once and read back by its children, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -67,11 +71,13 @@ class Warehouse:
     """Lazily built, memoised warehouse models over two raw tables."""
 
     def __init__(self, spark: SparkSession, raw_infobox: DataFrame, raw_results: DataFrame,
-                 materialize_dir: str | None = None):
+                 materialize_dir: str | None = None, materialize_staging: bool = True):
         self.spark = spark
         self.raw_infobox = raw_infobox
         self.raw_results = raw_results
         self.materialize_dir = materialize_dir
+        self.materialize_staging = materialize_staging
+        self._stage_dir: str | None = None
         self._models: dict[str, DataFrame] = {}
 
     @classmethod
@@ -82,10 +88,25 @@ class Warehouse:
 
     # ------------------------------------------------------------ plumbing
 
+    def _staging_folder(self) -> str:
+        if self.materialize_dir is not None:
+            return self.materialize_dir
+        if self._stage_dir is None:
+            from ..session import scratch_dir
+
+            self._stage_dir = scratch_dir(self.spark, "staging")
+        return self._stage_dir
+
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._models:
             df = build()
-            if self.materialize_dir is not None:
+            if self.materialize_staging and name.startswith("stage_"):
+                path = os.path.join(self._staging_folder(), name)
+                df.write.mode("errorifexists").parquet(path)
+                df = self.spark.read.parquet(path)
+                if self.materialize_dir is not None:
+                    df.createOrReplaceTempView(name)
+            elif self.materialize_dir is not None:
                 path = os.path.join(self.materialize_dir, name)
                 if MODELS[name] == "table":
                     df.write.mode("overwrite").parquet(path)

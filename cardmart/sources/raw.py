@@ -22,9 +22,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer splits than cores.
+
+    A Parquet file is split by row groups; a small table written as one
+    row group scans in a single task, and every parser after it would run
+    on one core.  Large tables have many splits and are left as they are,
+    so this shuffle only ever moves small inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one stored table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Scan one stored table of the data folder, spread over the cores."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def normalise_header(name: str) -> str:
