@@ -36,9 +36,10 @@ def _first_by(key_fields: list[Column], value_cols: list[str]) -> Column:
     return F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.struct(*key_fields))
 
 
-def _one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row (broadcast; its size is one row)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+def _scalar(agg_df: DataFrame) -> Column:
+    """A one-row, one-column aggregate as a scalar subquery: computed once,
+    then read as a constant by every row, with no join."""
+    return agg_df.scalar()
 
 
 def _year_int(c: str = "event_year") -> Column:
@@ -79,24 +80,19 @@ def dataset_overview(matches: DataFrame, events: DataFrame) -> DataFrame:
         "*", F.coalesce(F.col("_k"), F.lit(1)).alias("_mult")
     )
     k = F.col("_mult")
-    agg = j.agg(
-        F.avg(F.col("_cnt") * k).alias("_matches_per_event"),
-        F.avg("_att").alias("_avg_att"),
-        F.sum(F.col("_sum_d") * k).alias("_sum_d"),
-        F.sum(F.col("_n_d") * k).alias("_n_d"),
-    )
+    per_event = _scalar(j.agg(F.avg(F.col("_cnt") * k)))
+    attendance = _scalar(j.agg(F.avg("_att")))
+    duration = _scalar(j.agg(F.sum(F.col("_sum_d") * k) / F.sum(F.col("_n_d") * k)))
     years = matches.agg(
         F.count_distinct("event_year").alias("n_years"),
         F.min(_year_int()).cast("bigint").alias("first_year"),
     )
-    # Two one-row aggregates side by side.
-    out = _one_row_join(years, agg)
-    return out.select(
+    return years.select(
         "n_years",
         "first_year",
-        F.bround("_avg_att", 0).cast("bigint").alias("avg_attendance"),
-        F.bround("_matches_per_event", 0).cast("bigint").alias("avg_matches_per_event"),
-        F.bround(F.col("_sum_d") / F.col("_n_d"), 0).cast("bigint").alias("avg_duration_seconds"),
+        F.bround(attendance, 0).cast("bigint").alias("avg_attendance"),
+        F.bround(per_event, 0).cast("bigint").alias("avg_matches_per_event"),
+        F.bround(duration, 0).cast("bigint").alias("avg_duration_seconds"),
     )
 
 
@@ -220,27 +216,24 @@ def duration_histogram(matches: DataFrame, bins: int = 20) -> DataFrame:
     vals = matches.filter(F.col("event_date").isNotNull() & F.col("match_duration_seconds").isNotNull()).select(
         F.col("match_duration_seconds").cast("double").alias("x")
     )
-    bounds = vals.agg(F.min("x").alias("_lo0"), F.max("x").alias("_hi0"), F.count(F.lit(1)).alias("_total"))
-    bounds = bounds.filter(F.col("_total") > 0).select(
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 30).otherwise(F.col("_lo0")).alias("_lo"),
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 30).otherwise(F.col("_hi0")).alias("_hi"),
-        "_total",
-    )
-    width = (F.col("_hi") - F.col("_lo")) / bins
-    binned = _one_row_join(vals, bounds).select(
-        F.least(F.floor((F.col("x") - F.col("_lo")) / width) + 1, F.lit(bins)).cast("int").alias("bin")
-    )
+    lo0 = _scalar(vals.agg(F.min("x")))
+    hi0 = _scalar(vals.agg(F.max("x")))
+    total = _scalar(vals.agg(F.count(F.lit(1))))
+    lo = F.when(lo0 == hi0, lo0 - 30).otherwise(lo0)
+    hi = F.when(lo0 == hi0, hi0 + 30).otherwise(hi0)
+    width = (hi - lo) / bins
+    binned = vals.select(F.least(F.floor((F.col("x") - lo) / width) + 1, F.lit(bins)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("_n"))
     spark = matches.sparkSession
-    all_bins = _one_row_join(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), bounds)
+    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).filter(total > 0)
     out = all_bins.join(counts, "bin", "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return out.select(
         "bin",
-        (F.col("_lo") + (F.col("bin") - 1) * width).alias("low_seconds"),
-        (F.col("_lo") + F.col("bin") * width).alias("high_seconds"),
+        (lo + (F.col("bin") - 1) * width).alias("low_seconds"),
+        (lo + F.col("bin") * width).alias("high_seconds"),
         n.alias("n"),
-        (F.lit(100.0) * n / F.col("_total")).alias("pct"),
+        (F.lit(100.0) * n / total).alias("pct"),
     )
 
 

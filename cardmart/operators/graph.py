@@ -77,18 +77,16 @@ def participant_win_rank(weighted_results: DataFrame, damping: float = 0.85, tol
         return nodes.select(F.col("v").alias("wrestler_name"), F.lit(0.0).alias("score"))
     scores = nodes.select("v", "has_out", F.lit(1.0 / n).alias("s")).checkpoint()
     for _ in range(max_rounds):
-        dangling = scores.filter(~F.col("has_out")).agg(F.coalesce(F.sum("s"), F.lit(0.0)).alias("d"))
+        dangling = scores.filter(~F.col("has_out")).agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
         flow = scores.join(edges, scores["v"] == edges["src"]).groupBy("dst").agg(
             F.sum(F.col("s") * F.col("p")).alias("f")
         )
         base = F.lit((1 - damping) / n)
         new = (
             scores.join(flow, scores["v"] == flow["dst"], "left")
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(dangling.withColumn("_one", F.lit(1))), "_one")
             .select(
                 "v", "has_out",
-                (base + damping * (F.coalesce("f", F.lit(0.0)) + F.col("d") / n)).alias("s"),
+                (base + damping * (F.coalesce("f", F.lit(0.0)) + dangling / n)).alias("s"),
                 F.col("s").alias("_old"),
             )
             .checkpoint()

@@ -100,12 +100,12 @@ def referential_checks(models: dict[str, DataFrame], keys=FOREIGN_KEYS) -> DataF
         child = models[model].select(F.col(column).alias("_k"))
         par = models[parent].select(F.col(column).alias("_k")).distinct()
         missing = child.filter(F.col("_k").isNotNull()).join(par, "_k", "left_anti")
-        fails = missing.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-        nulls = child.agg(F.count_if(F.col("_k").isNull()).cast("bigint").alias("null_rows"))
+        fails = missing.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+        nulls = child.agg(F.count_if(F.col("_k").isNull()).cast("bigint")).scalar()
         rows.append(
-            fails.withColumn("_one", F.lit(1)).join(F.broadcast(nulls.withColumn("_one", F.lit(1))), "_one").select(
+            missing.sparkSession.range(1).select(
                 F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(parent).alias("parent"),
-                "failures", "null_rows",
+                fails.alias("failures"), nulls.alias("null_rows"),
             )
         )
     return reduce(DataFrame.unionByName, rows)
