@@ -80,9 +80,13 @@ def dataset_overview(matches: DataFrame, events: DataFrame) -> DataFrame:
         "*", F.coalesce(F.col("_k"), F.lit(1)).alias("_mult")
     )
     k = F.col("_mult")
-    per_event = _scalar(j.agg(F.avg(F.col("_cnt") * k)))
-    attendance = _scalar(j.agg(F.avg("_att")))
-    duration = _scalar(j.agg(F.sum(F.col("_sum_d") * k) / F.sum(F.col("_n_d") * k)))
+    # One aggregate pass, read as one scalar struct.
+    stats = _scalar(j.agg(F.struct(
+        F.avg(F.col("_cnt") * k).alias("per_event"),
+        F.avg("_att").alias("attendance"),
+        (F.sum(F.col("_sum_d") * k) / F.sum(F.col("_n_d") * k)).alias("duration"),
+    )))
+    per_event, attendance, duration = stats["per_event"], stats["attendance"], stats["duration"]
     years = matches.agg(
         F.count_distinct("event_year").alias("n_years"),
         F.min(_year_int()).cast("bigint").alias("first_year"),
@@ -216,9 +220,9 @@ def duration_histogram(matches: DataFrame, bins: int = 20) -> DataFrame:
     vals = matches.filter(F.col("event_date").isNotNull() & F.col("match_duration_seconds").isNotNull()).select(
         F.col("match_duration_seconds").cast("double").alias("x")
     )
-    lo0 = _scalar(vals.agg(F.min("x")))
-    hi0 = _scalar(vals.agg(F.max("x")))
-    total = _scalar(vals.agg(F.count(F.lit(1))))
+    b = _scalar(vals.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"),
+                                  F.count(F.lit(1)).alias("total"))))
+    lo0, hi0, total = b["lo"], b["hi"], b["total"]
     lo = F.when(lo0 == hi0, lo0 - 30).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + 30).otherwise(hi0)
     width = (hi - lo) / bins
