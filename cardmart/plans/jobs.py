@@ -657,3 +657,10 @@ def event_analytics_report(spark, data_dir):
     from . import build
 
     return build.event_analytics_report(spark, data_dir)
+
+
+def card_growth(spark, data_dir):
+    """Per event label: card size at its first and last fetch, and at most."""
+    from ..operators import batches
+
+    return batches.card_growth(read_raw(spark, data_dir, "raw_results"))
