@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 PIECE_BYTES = 1 << 20
@@ -67,7 +68,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = S
     """Each batch in slices of about ``limit`` text bytes, with the texts in UTF-8; a null text is empty."""
     for batch in batches:
         column = batch.column(text)
-        sizes = np.cumsum(pa.compute.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        sizes = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < len(column):
             end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + limit, "right")))
