@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -76,38 +76,74 @@ def _shingles(words: Words, size: int, repeats: bool) -> tuple[np.ndarray, np.nd
     return shingles[new], np.diff(np.append(new, len(text))).astype(float), text[new]
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, kind: str, size: int, repeats: bool) -> DataFrame:
-    """pairs (a, b) with their exact ``similarity``."""
+def _elements(docs: DataFrame, ids: DataFrame, size: int, repeats: bool) -> DataFrame:
+    """doc_id and the distinct hashed shingles of the documents among the ids; with repeats, each occurrence is one."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             shingles, weights, text = _shingles(hash_words(texts), size, repeats)
-            bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-            packed = []
-            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                own = np.unique(shingles[start:end])
-                if repeats:  # the n-th occurrence is an element of its own
-                    count = weights[start:end].astype(np.int64)
-                    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                    own = np.unique(np.repeat(own, count) + _STEP * nth.astype(np.uint64))
-                packed.append((own >> np.uint64(32)).astype(np.uint32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "elements"])
+            count = weights.astype(np.int64)
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            text, each = np.repeat(text, count), np.repeat(shingles, count) + _STEP * nth.astype(np.uint64)
+            # 32 bits are enough within two texts, and halve what is shuffled.
+            both = np.unique((text.astype(np.uint64) << np.uint64(32)) | (each >> np.uint64(32)))
+            offsets = np.searchsorted(both >> np.uint64(32), np.arange(len(texts) + 1, dtype=np.uint64))
+            elements = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(both.astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), elements], ["doc_id", "elements"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(sets, f"doc_id {kind}, elements array<int>").dropDuplicates(["doc_id"])
+
+
+def _similar(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """pairs (a, b) with their exact ``similarity``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for x, y in zip(batch.column("a_elements"), batch.column("b_elements"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                both = len(np.intersect1d(x, y)) if min(len(x), len(y)) else 0
-                out.append(both / max(1, len(x) + len(y) - both))
+                both = len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True))
+                out.append(both / (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(out, pa.float64())], ["a", "b", "similarity"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    elements = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(sets, f"doc_id {kind}, elements binary").dropDuplicates(["doc_id"])
+    kind = pairs.schema["a"].dataType.simpleString()
     side = lambda x: elements.select(F.col("doc_id").alias(x), F.col("elements").alias(f"{x}_elements"))
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
+def _pairs_across(elements: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of documents in different classes that can reach the threshold, and few others.
+
+    Shingles are ranked from rare to common.  Sets as similar as the threshold share one of
+    their rarest shingles, of which each set needs only as many as it may lack.  Variants of one
+    text that differ too much begin with shingles of their own, so they form no pairs.
+    """
+    each = elements.select("doc_id", F.explode("elements").alias("element"))
+    common = each.groupBy("element").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ranked = each.join(common, "element").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("ranked"))
+    # Shingles of one text alone come first and match nothing, so they only use up places.
+    size, own = F.size("elements"), F.size("elements") - F.size("ranked")
+    places = (size - F.ceil(size * threshold - 1e-9) + 1 - own).cast("int")
+    rare = elements.join(ranked, "doc_id").filter(places > 0).select("doc_id", size.alias("size"), own.alias("own"), F.posexplode(F.slice("ranked", F.lit(1), places)["element"]).alias("place", "element"))
+    label = F.coalesce("component", "doc_id").alias("class")
+    left = (F.col("size") - F.col("own") - F.col("place")).alias("left")  # shingles from this one on
+    named = rare.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("element", "doc_id", label, "size", left).checkpoint()
+
+    def can_match(a: str, b: str) -> Column:
+        """Whether enough shingles are left, if the one that two sets share is the first they share."""
+        least = threshold / (1 + threshold) * (F.col(f"{a}_size") + F.col(f"{b}_size")) - 1e-6
+        return F.least(f"{a}_left", f"{b}_left") >= least
+
+    # Classes are paired before documents, so members of one class never meet.
+    held = named.groupBy("element", "class").agg(F.min("size").alias("size"), F.max("left").alias("left"))
+    rename = lambda rows, names: rows.select("element", *(F.col(c).alias(n) for c, n in names.items()))
+    group = lambda x: rename(held, {"class": f"{x}_class", "size": f"{x}s_size", "left": f"{x}s_left"})
+    side = lambda x: rename(named, {"class": f"{x}_class", "doc_id": x, "size": f"{x}_size", "left": f"{x}_left"})
+    met = group("a").join(group("b"), "element").filter((F.col("a_class") < F.col("b_class")) & can_match("as", "bs"))
+    half = met.join(side("a"), ["element", "a_class"]).filter(can_match("a", "bs"))
+    return half.join(side("b"), ["element", "b_class"]).filter(can_match("a", "b")).select("a", "b").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, bands: int = 24, rows: int = 5, repeats: bool = False) -> DataFrame:
     """Per row: doc_id and class_id, the least doc_id among the documents it is linked to, directly or through others.
 
@@ -116,8 +152,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     24 bands of 5 rows with a probability below 0.0001.
 
     Texts with the same words are one class from the start, and their first document stands for them.  In a
-    band, every document is compared to the first one.  Only documents that this does not link are compared to
-    the rest of the band, unless they are in one class by then, so large groups need no pairs of all their members.
+    band, every document is compared to the first one.  Where this leaves a document unlinked, the band's documents are
+    joined by their rarest shingles across the classes found so far, so large groups need no pairs of all their members.
 
     Texts shorter than a shingle are one shingle.  Null, empty and wordless texts are
     alone in their class, as are rows without doc_id.  Repeated rows of one doc_id share its class.
@@ -147,17 +183,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     in_bands = banded.join(shared, "key").filter("doc > leader").checkpoint()
 
     first_pairs = in_bands.select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
-    checked = _similar(docs, first_pairs, kind, shingle_words, repeats).checkpoint()
+    ids = first_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    elements = _elements(docs, ids, shingle_words, repeats).checkpoint()
+    checked = _similar(first_pairs, elements).checkpoint()
     links = checked.filter(F.col("similarity") >= threshold).select("a", "b")
     failed = checked.filter(F.col("similarity") < threshold).select(F.col("a").alias("leader"), F.col("b").alias("doc"))
     classes = connected_components(links).checkpoint()
 
-    rest = in_bands.join(failed, ["leader", "doc"], "left_semi").select("key", F.col("doc").alias("x"))
-    label = lambda rows, x: rows.join(classes.select(F.col("node").alias(x), F.col("component").alias(f"{x}_class")), x, "left").withColumn(f"{x}_class", F.coalesce(f"{x}_class", x))
-    across = label(rest, "x").join(label(in_bands.select("key", F.col("doc").alias("y")), "y"), "key").filter("x_class <> y_class")
-    more_pairs = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
-    if not more_pairs.isEmpty():
-        more = _similar(docs, more_pairs, kind, shingle_words, repeats).filter(F.col("similarity") >= threshold).select("a", "b")
+    open_bands = in_bands.join(failed, ["leader", "doc"], "left_semi").select("key").distinct()
+    open_docs = in_bands.join(open_bands, "key", "left_semi").select(F.col("doc").alias("doc_id")).distinct()
+    more_pairs = _pairs_across(elements.join(open_docs, "doc_id", "left_semi"), classes, threshold)
+    more = _similar(more_pairs, elements).filter(F.col("similarity") >= threshold).select("a", "b").checkpoint()
+    if not more.isEmpty():
         classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     found = members.join(classes, members["doc"] == classes["node"], "left").select("doc_id", F.coalesce("component", "doc").alias("class_id"))
     alone = all_rows.filter("doc_id IS NULL OR empty").select("doc_id", F.col("doc_id").alias("class_id"))
