@@ -56,7 +56,7 @@ def text_grams(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[np
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per bucket: toxic and other texts of one partition that hold it."""
     total = np.zeros((2, 1 << BITS), np.int32)
-    for batch, texts in slices(batches):
+    for batch, texts in slices(batches, limit=1 << 20):  # all n-grams are sorted, which takes about 100 bytes for each of text
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False) == 1
         text, bucket = text_grams(texts)
         total[0] += np.bincount(bucket[toxic[text]], minlength=1 << BITS).astype(np.int32)
