@@ -12,52 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .components import connected_components
 from .history import meetings
 
 MATCH_KEYS = ["event_name", "event_year", "match_number"]
 
 
-def opponent_components(weighted_results: DataFrame, max_rounds: int = 200) -> DataFrame:
+def opponent_components(weighted_results: DataFrame) -> DataFrame:
     """Connected circles of sides that shared a match.
 
     Sides link through the matches they appear in (a bipartite graph of
     sides and matches), so a battle royal adds one edge per entrant rather
-    than one per pair of entrants.  Labels start as each side's own name
-    and repeatedly take the least label among a match's sides, until no
-    label changes.  A component is named by its least name.
+    than one per pair of entrants.  A component is named by its least name.
     """
-    spark = weighted_results.sparkSession
-    checkpoint_root(spark)
-    edges = weighted_results.select(
-        F.md5(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in MATCH_KEYS])).alias("m"),
-        "wrestler_name",
-    ).filter(F.col("wrestler_name").isNotNull()).distinct().checkpoint()
-    labels = edges.select("wrestler_name").distinct().select("wrestler_name", F.col("wrestler_name").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        match_min = edges.join(labels, "wrestler_name").groupBy("m").agg(F.min("label").alias("ml"))
-        proposed = edges.join(match_min, "m").groupBy("wrestler_name").agg(F.min("ml").alias("nl"))
-        new = labels.join(proposed, "wrestler_name", "left").select(
-            "wrestler_name", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.coalesce("nl", "label") < F.col("label")).alias("_changed"),
-        )
-        new = new.checkpoint()
-        changed = new.filter("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "wrestler_name", F.col("label").alias("component"), "component_size"
-    )
+    # Matches sort behind every name, so the least node of a component is a side.
+    match = F.concat(F.lit("\U0010ffff"), F.md5(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in MATCH_KEYS])))
+    edges = weighted_results.filter(F.col("wrestler_name").isNotNull()).select(F.col("wrestler_name").alias("a"), match.alias("b"))
+    found = connected_components(edges).filter(~F.col("node").startswith("\U0010ffff")).select(F.col("node").alias("wrestler_name"), "component")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component").select("wrestler_name", "component", "component_size")
 
 
-def participant_win_rank(weighted_results: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-                         max_rounds: int = 500) -> DataFrame:
+def participant_win_rank(weighted_results: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Random-surfer score over the who-beat-whom graph (edges loser -> winner).
 
     Dangling mass (sides that never lost) is spread evenly.  Iterates until
-    the largest change of any score is below ``tol``.
+    no score changes by more than ``tol`` of itself.
     """
     spark = weighted_results.sparkSession
     checkpoint_root(spark)
@@ -76,7 +56,7 @@ def participant_win_rank(weighted_results: DataFrame, damping: float = 0.85, tol
     if n == 0:
         return nodes.select(F.col("v").alias("wrestler_name"), F.lit(0.0).alias("score"))
     scores = nodes.select("v", "has_out", F.lit(1.0 / n).alias("s")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         dangling = scores.filter(~F.col("has_out")).agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
         flow = scores.join(edges, scores["v"] == edges["src"]).groupBy("dst").agg(
             F.sum(F.col("s") * F.col("p")).alias("f")
@@ -91,7 +71,7 @@ def participant_win_rank(weighted_results: DataFrame, damping: float = 0.85, tol
             )
             .checkpoint()
         )
-        delta = new.agg(F.max(F.abs(F.col("s") - F.col("_old")))).first()[0]
+        delta = new.agg(F.max(F.abs(F.col("s") - F.col("_old")) / F.col("s"))).first()[0]
         scores = new.drop("_old")
         if delta is None or delta < tol:
             break

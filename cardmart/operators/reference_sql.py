@@ -11,8 +11,6 @@ import os
 
 HERE = os.path.dirname(os.path.abspath(__file__))
 JOBS_WITH_SQL = (
-    "stage_raw_results",
-    "stage_raw_infobox",
     "dim_date",
     "fetch_history",
     "page_quarantine",

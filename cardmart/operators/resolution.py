@@ -26,9 +26,10 @@ def participant_name_resolution(participants: DataFrame) -> DataFrame:
     team = F.when(F.col("wrestler_name").rlike(_FLAT_TEAM), F.regexp_extract("wrestler_name", _FLAT_TEAM, 1))
     keyed = counts.select(
         "wrestler_name", "n_rows",
-        F.coalesce(fold(team), fold(F.col("wrestler_name"))).alias("block"),
+        F.coalesce(fold(team), fold(F.col("wrestler_name"))).alias("_folded"),
     )
-    keyed = keyed.filter(F.col("block") != "")
+    # A name without letters or digits folds to nothing and stands for itself.
+    keyed = keyed.select("wrestler_name", "n_rows", F.when(F.col("_folded") != "", F.col("_folded")).otherwise(F.col("wrestler_name")).alias("block"))
     blocks = keyed.groupBy("block").agg(
         F.max_by("wrestler_name", F.struct("n_rows", F.col("wrestler_name"))).alias("resolved_name"),
         F.count(F.lit(1)).alias("n_names"),

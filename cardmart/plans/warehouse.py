@@ -71,13 +71,11 @@ class Warehouse:
     """Lazily built, memoised warehouse models over two raw tables."""
 
     def __init__(self, spark: SparkSession, raw_infobox: DataFrame, raw_results: DataFrame,
-                 materialize_dir: str | None = None, materialize_staging: bool = True):
+                 materialize_dir: str | None = None):
         self.spark = spark
         self.raw_infobox = raw_infobox
         self.raw_results = raw_results
         self.materialize_dir = materialize_dir
-        self.materialize_staging = materialize_staging
-        self._stage_dir: str | None = None
         self._models: dict[str, DataFrame] = {}
 
     @classmethod
@@ -88,24 +86,15 @@ class Warehouse:
 
     # ------------------------------------------------------------ plumbing
 
-    def _staging_folder(self) -> str:
-        if self.materialize_dir is not None:
-            return self.materialize_dir
-        if self._stage_dir is None:
-            from ..session import scratch_dir
-
-            self._stage_dir = scratch_dir(self.spark, "staging")
-        return self._stage_dir
-
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._models:
             df = build()
-            if self.materialize_staging and name.startswith("stage_"):
-                path = os.path.join(self._staging_folder(), name)
+            if self.materialize_dir is not None and name.startswith("stage_"):
+                # Every other model of a build reads these.
+                path = os.path.join(self.materialize_dir, name)
                 df.write.mode("errorifexists").parquet(path)
                 df = self.spark.read.parquet(path)
-                if self.materialize_dir is not None:
-                    df.createOrReplaceTempView(name)
+                df.createOrReplaceTempView(name)
             elif self.materialize_dir is not None:
                 path = os.path.join(self.materialize_dir, name)
                 if MODELS[name] == "table":

@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = os.path.join("/tmp", f"cardmart-ckpt-{uuid.uuid4().hex[:12]}")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
