@@ -5,12 +5,9 @@ three reports, built from the two raw tables.
 children.  Each model is built lazily on first use and memoised, so a job
 that needs one report plans only that report and its parents.
 
-The two staging models are written once as Parquet (in ``materialize_dir``
-or a new folder below the shared checkpoint folder) and read back: eight
-models read them, and a staged column is a chain of regular expressions
-that the optimizer would otherwise copy into every filter and projection
-that uses it.  With ``materialize_dir`` set, every table model is also
-written once and read back by its children, so lineage stays short.
+Without ``materialize_dir`` nothing is written: a job scans only the raw
+columns that its own models need.  With it, as in a build, staging and every
+table model are written once and read back by their children.
 """
 
 from __future__ import annotations
