@@ -21,7 +21,7 @@ from .words import slices
 MARK = "▁"
 _MARKED = re.compile(f"{MARK}+[^{MARK}]*")
 #: Distinct marked words that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 class PieceTable:

@@ -23,7 +23,7 @@ from .words import slices
 
 _WORD = re.compile(r"[^\t-\r ]+")
 #: Encoded words that a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class WordEncoder:
