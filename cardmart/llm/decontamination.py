@@ -51,7 +51,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     """Per leaked benchmark item and document: doc_id, item_id, share, slots and changed_slots.
 
     ``share`` is that of the item's template windows found in the document, ``least_share`` or
-    more.  ``slots`` counts the distinct values behind the item's placeholders and ``changed_slots`` those with another value in the document.
+    more.  ``slots`` counts the distinct values behind the placeholders of its longest match and ``changed_slots`` those with another value in the document.
     An item shorter than the window is found only in a text that has nothing else.  Null, empty and wordless
     texts and rows without id match nothing; rows that share an id count as one.  Other columns are ignored.
     """
@@ -64,26 +64,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     matches = template_windows(texts, "doc_id", window).join(known, "hash")
     by_shift = matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"))
     by_item = by_shift.groupBy("doc_id", "item_id").agg(
-        F.max_by("shift", F.struct(F.size("places"), -F.col("shift"))).alias("shift"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found")
+        F.max_by(F.struct("shift", "places"), F.struct(F.size("places"), -F.col("shift"))).alias("best"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found")
     )
     parts = items.select("item_id", word_array(F.col("text")).alias("item_words"), template_array(F.col("text")).alias("item_template"))
     share = F.col("found") / F.greatest(F.size("item_words") - window + 1, F.lit(1))
     likely = by_item.join(parts, "item_id").withColumn("share", share).filter(F.col("share") >= least_share)
 
+    # Values are compared within matching windows only: behind an added or left-out word the places no longer agree.
+    covered = F.array_distinct(F.flatten(F.transform("best.places", lambda p: F.sequence(p, p + window - 1))))
     placed = likely.join(texts, "doc_id").select(
-        "doc_id", "item_id", "share", "shift", "item_words", "item_template", word_array(F.col("text")).alias("words"), template_array(F.col("text")).alias("template")
-    )
-    both = F.filter(
-        F.transform(
-            "item_template",
-            lambda kind, i: F.struct(
-                F.get("item_words", i).alias("item"),
-                F.get("words", i + F.col("shift")).alias("doc"),
-                (kind.rlike("[012]") & (kind == F.get("template", i + F.col("shift")))).alias("slot"),
-            ),
-        ),
-        lambda x: x["slot"],
+        "doc_id", "item_id", "share", "best.shift", covered.alias("covered"), "item_words", "item_template", word_array(F.col("text")).alias("words")
     )
+    slot_places = F.filter("covered", lambda i: F.get("item_template", i).rlike("[012]"))
+    both = F.transform(slot_places, lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("words", i + F.col("shift")).alias("doc")))
     values = placed.select("doc_id", "item_id", "share", F.array_distinct(both).alias("values"))
     slots = F.size(F.array_distinct(F.col("values.item")))
     changed = F.size(F.filter("values", lambda x: x["item"] != x["doc"]))
