@@ -1,8 +1,8 @@
 """Data checks over the warehouse: not-null and unique declarations,
 referential integrity, match-type key audits and orphaned matches.
 
-Each check is one aggregate over its model; checks never raise, they
-report failure counts so a build can continue and publish them.
+All declared checks of a model share one aggregate over it; checks never
+raise, they report failure counts so a build can continue and publish them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parse
 from ..functions.text import non_blank
+from .dimensions import ROLE_COLUMNS
 
 # The declared checks: (model, column, check).
 DECLARED_CHECKS = [
@@ -78,39 +79,90 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
 
 
+def count_failures(df: DataFrame, not_null: list[str], unique: str | None = None) -> DataFrame:
+    """One row per check (column_name, check, failures) of one model, from a single aggregate.
+
+    With a ``unique`` column, NULLs are first counted per value of it, so
+    one grouping serves both kinds of check.
+    """
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(not_null)]
+    if unique is None:
+        counts = df.agg(*nulls)
+    else:
+        per_value = df.groupBy(F.col(unique).alias("_value")).agg(F.count(F.lit(1)).alias("_n"), *nulls)
+        counts = per_value.agg(
+            F.count_if(F.col("_value").isNotNull() & (F.col("_n") > 1)).alias("_repeated"),
+            *[F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).alias(f"_null_{i}") for i in range(len(not_null))],
+        )
+    found = [(c, "not_null", f"_null_{i}") for i, c in enumerate(not_null)]
+    found += [(unique, "unique", "_repeated")] if unique else []
+    each = [F.struct(F.lit(c).alias("column_name"), F.lit(k).alias("check"), F.col(n).cast("bigint").alias("failures"))
+            for c, k, n in found]
+    return counts.select(F.inline(F.array(*each)))
+
+
 def run_checks(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
     """One row per declared check with its failure count and pass flag."""
     rows = []
-    for model, column, check in checks:
-        fn = check_not_null if check == "not_null" else check_unique
-        rows.append(
-            fn(models[model], column).select(
-                F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check"),
-                "failures",
-            )
-        )
-    out = reduce(DataFrame.unionByName, rows)
-    return out.select("model", "column_name", "check", "failures", (F.col("failures") == 0).alias("passed"))
+    for model in dict.fromkeys(m for m, _, _ in checks):
+        not_null = [c for m, c, k in checks if m == model and k == "not_null"]
+        unique = [c for m, c, k in checks if m == model and k == "unique"]
+        parts = [count_failures(models[model], not_null, *unique[:1])]
+        parts += [count_failures(models[model], [], c) for c in unique[1:]]
+        rows += [part.select(F.lit(model).alias("model"), "*") for part in parts]
+    return reduce(DataFrame.unionByName, rows).select("*", (F.col("failures") == 0).alias("passed"))
 
 
 def referential_checks(models: dict[str, DataFrame], keys=FOREIGN_KEYS) -> DataFrame:
-    """Per foreign key: non-NULL keys absent from the parent, and NULL keys."""
+    """Per foreign key: non-NULL keys absent from the parent, and NULL keys.
+
+    Keys are counted before they meet the dimension, so a frequent key is one row of the join.
+    """
     rows = []
     for model, column, parent in keys:
-        child = models[model].select(F.col(column).alias("_k"))
-        par = models[parent].select(F.col(column).alias("_k")).distinct()
-        missing = child.filter(F.col("_k").isNotNull()).join(par, "_k", "left_anti")
-        fails = missing.agg(F.count(F.lit(1)).cast("bigint")).scalar()
-        nulls = child.agg(F.count_if(F.col("_k").isNull()).cast("bigint")).scalar()
+        used = models[model].groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        known = models[parent].select(F.col(column).alias("_known")).distinct()
+        total = lambda rows_: F.coalesce(F.sum(F.when(rows_, F.col("_n"))), F.lit(0)).cast("bigint")
+        key = F.col("_key")
         rows.append(
-            missing.sparkSession.range(1).select(
-                F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(parent).alias("parent"),
-                fails.alias("failures"), nulls.alias("null_rows"),
-            )
+            used.join(known, key == F.col("_known"), "left")
+            .agg(total(key.isNotNull() & F.col("_known").isNull()).alias("failures"), total(key.isNull()).alias("null_rows"))
+            .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(parent).alias("parent"),
+                    "failures", "null_rows")
         )
     return reduce(DataFrame.unionByName, rows)
 
 
+def domain_checks(stage_results: DataFrame, dim_match_type: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Rows with values outside their accepted domain, one row per check.
+
+    Covers participant roles, match types without a label, and outcomes
+    whose sides contradict each other.  A winner without a loser is fine,
+    as in a battle royal.
+    """
+    winner, loser = non_blank("match_winner"), non_blank("match_loser")
+    names = [parse.clean_participant(c) for c in ("match_winner", "match_loser")]
+    offending = {
+        "loser_without_winner": loser & ~winner,
+        "outcome_missing": ~F.col("is_draw") & ~winner & ~loser,
+        "draw_side_missing": F.col("is_draw") & ~(non_blank("draw_participant_1") & non_blank("draw_participant_2")),
+        "winner_is_loser": (names[0] == names[1]) & (names[0] != ""),
+    }
+    sides = stage_results.agg(*[F.count_if(c).alias(k) for k, c in offending.items()]).select(F.inline(F.array(*[
+        F.struct(F.lit("stage_raw_results").alias("model"), F.lit(k).alias("check"), F.col(k).alias("failures"))
+        for k in offending
+    ])))
+    types = stage_results.filter(non_blank("match_type")).groupBy(
+        parse.match_type_join_key("match_type").alias("join_form")).agg(F.count(F.lit(1)).alias("n"))
+    labels = dim_match_type.select(parse.match_type_join_key("match_type").alias("join_form")).distinct()
+    unknown = types.join(labels, "join_form", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+    roles = bridge.agg(F.count_if(~F.coalesce(F.col("participant_role").isin(*ROLE_COLUMNS), F.lit(False))).alias("failures"))
+    named = lambda df, model, check: df.select(F.lit(model).alias("model"), F.lit(check).alias("check"), "failures")
+    out = sides.unionByName(named(unknown, "stage_raw_results", "match_type_accepted")).unionByName(
+        named(roles, "bridge_match_wrestler", "role_accepted"))
+    return out.select("model", "check", F.col("failures").cast("bigint").alias("failures"), (F.col("failures") == 0).alias("passed"))
+
+
 def match_type_key_collisions(stage_results: DataFrame, dim_match_type: DataFrame) -> DataFrame:
     """Dimension labels sharing a join form, and staged types with no dimension row."""
     dim = dim_match_type.select(parse.match_type_join_key("match_type").alias("join_form"), "match_type")

@@ -3,7 +3,7 @@ analytics report.
 
 Each run writes into a new folder of its own below the given root (or
 the shared checkpoint folder), so nothing a caller points at is ever
-deleted; the latest run's folder holds the current tables.
+deleted; the list of published builds names the current warehouse.
 """
 
 from __future__ import annotations
@@ -19,31 +19,38 @@ from ..functions.text import format_mmss
 from ..operators import analytics as an
 from ..operators import credits as cr
 from ..operators import quality as qa
+from ..operators.batches import current_infobox, current_results
 from ..operators.weighted import weighted_result_metrics
 from ..session import checkpoint_root
 from ..sources import csvfiles
 from ..sources.raw import RAW_RESULTS_COLUMNS, read_raw
 from .warehouse import MODELS, Warehouse
 
+# List of complete builds below a root; the newest is the current warehouse.
+PUBLISHED = "published_warehouses"
+PUBLISHED_SCHEMA = "published_at timestamp, folder string"
+
 
 def run_folder(spark: SparkSession, root: str | None, name: str) -> str:
     """A new folder for one run: ``<root>/<name>-<utc time>-<id>``."""
-    root = (root or checkpoint_root(spark)).rstrip("/")
+    shared = checkpoint_root(spark)  # also set up for jobs that checkpoint
+    root = (root or shared).rstrip("/")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{root}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def build_event_warehouse(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                          models=None) -> tuple[DataFrame, DataFrame]:
-    """Build the warehouse (all models, or the named ones and their parents).
+def write_warehouse(spark: SparkSession, raw_infobox: DataFrame, raw_results: DataFrame, root: str | None = None,
+                    models=None) -> str:
+    """Build the warehouse (all models, or the named ones and their parents) in a new folder, and return it.
 
     Tables are written once as Parquet and read back by their children;
-    views are published as temporary views.  Returns one row per built
-    model (name, rows, how it is published) and the data checks run after
-    the build, which report failures without stopping it.
+    views are published as temporary views.  The folder also gets
+    ``model_sizes`` and ``check_results``; failed checks don't stop a build.  A
+    complete build then becomes the current one, by one row added to the
+    list of published builds, so readers never see half a build.
     """
-    folder = run_folder(spark, out_root, "warehouse")
-    w = Warehouse.from_dir(spark, data_dir, materialize_dir=folder)
+    folder = run_folder(spark, root, "warehouse")
+    w = Warehouse(spark, raw_infobox, raw_results, materialize_dir=folder)
     built = w.build(models)
     counts = {}
     for name, df in built.items():
@@ -57,8 +64,52 @@ def build_event_warehouse(spark: SparkSession, data_dir: str, out_root: str | No
         [(n, int(counts[n]), MODELS[n]) for n in MODELS if n in counts],
         "model string, n_rows bigint, materialized string",
     )
+    sizes.coalesce(1).write.parquet(f"{folder}/model_sizes")
     checks = qa.run_checks(built, [c for c in qa.DECLARED_CHECKS if c[0] in built])
-    return sizes, checks
+    checks.coalesce(1).write.parquet(f"{folder}/check_results")
+    if models is None:
+        published = spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), folder)], PUBLISHED_SCHEMA)
+        published.coalesce(1).write.mode("append").parquet(f"{folder.rsplit('/', 1)[0]}/{PUBLISHED}")
+    return folder
+
+
+def current_folder(spark: SparkSession, root: str | None = None) -> str:
+    """Folder of the build that was published last below ``root``."""
+    root = (root or checkpoint_root(spark)).rstrip("/")
+    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root}/{PUBLISHED}")
+    return published.agg(F.max(F.struct("published_at", "folder"))["folder"]).first()[0]
+
+
+def current_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """The current warehouse, for readers who don't know which build made it."""
+    return Warehouse.opened(spark, current_folder(spark, root))
+
+
+def build_event_warehouse(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                          models=None) -> tuple[DataFrame, DataFrame]:
+    """Build and publish the warehouse from all stored fetches.
+
+    Returns one row per built model (name, rows, how it is published) and
+    the results of the data checks, both as stored with the build.
+    """
+    raw = [read_raw(spark, data_dir, name) for name in ("raw_infobox", "raw_results")]
+    folder = write_warehouse(spark, *raw, out_root, models)
+    return spark.read.parquet(f"{folder}/model_sizes"), spark.read.parquet(f"{folder}/check_results")
+
+
+def publish_current_warehouse(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Build and publish the warehouse from each event's latest fetch only.
+
+    Returns, from the warehouse that is current then, one row per model: its rows, its
+    declared checks, and how many of them failed.
+    """
+    infobox = current_infobox(read_raw(spark, data_dir, "raw_infobox"))
+    write_warehouse(spark, infobox, current_results(read_raw(spark, data_dir, "raw_results")), out_root)
+    folder = current_folder(spark, out_root)
+    checks = spark.read.parquet(f"{folder}/check_results").groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_checks"), F.count_if(~F.col("passed")).alias("n_failed"))
+    sizes = spark.read.parquet(f"{folder}/model_sizes").join(checks, "model", "left")
+    return sizes.select("model", "n_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_checks", "n_failed")])
 
 
 def export_reports_csv(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -123,6 +174,7 @@ def _section(df: DataFrame, section: str, rank, item, value) -> DataFrame:
 
 def event_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics report as one long table of (section, rank, item, value)."""
+    checkpoint_root(spark)
     w = Warehouse.from_dir(spark, data_dir)
     m, e = w.report_match_metrics, w.report_event_metrics
     weighted = weighted_result_metrics(w.fact_match_metrics, w.bridge_match_wrestler, w.dim_event,
@@ -136,6 +188,9 @@ def event_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     by_year_dur = an.duration_by_year(m)
     sections = [
         _section(ov, "overview", F.lit(None), F.col("x.k"), F.col("x.v")),
+        _section(an.event_history(m, e), "event_history", F.lit(None), F.concat_ws(" | ", "event_year", "location", "event_attendance"),
+                 F.concat_ws(" | ", "matches", format_mmss("shortest_seconds"), format_mmss("longest_seconds"),
+                             format_mmss("mean_seconds"), "championship_matches")),
         _section(an.top_match_types(m), "top_match_types", F.col("rank"), F.col("match_type"),
                  F.concat_ws(" | ", "matches_text", "shortest", "longest", "mean")),
         _section(cr.top_by_appearances(cr.career_stats(credits), 20), "top_performers", F.col("rank"),

@@ -311,6 +311,11 @@ def participant_career_by_year(spark, data_dir):
     return cr.participant_career_by_year(cr.weighted_participant_credits(_weighted(_wh(spark, data_dir))))
 
 
+def debut_cohorts(spark, data_dir):
+    """How many names of each debut year appeared again in each later year."""
+    return cr.debut_cohorts(participant_career_by_year(spark, data_dir))
+
+
 def main_event_leaders(spark, data_dir):
     """Per credited name: main events appeared in and won."""
     w = _wh(spark, data_dir)
@@ -331,6 +336,12 @@ def referential_checks(spark, data_dir):
     return qa.referential_checks(_wh(spark, data_dir).build())
 
 
+def domain_checks(spark, data_dir):
+    """Values outside their accepted domain, and outcomes whose sides contradict each other."""
+    w = _wh(spark, data_dir)
+    return qa.domain_checks(w.stage_raw_results, w.dim_match_type, w.bridge_match_wrestler)
+
+
 def match_type_key_collisions(spark, data_dir):
     """Match-type labels sharing a join form, and types with no label."""
     w = _wh(spark, data_dir)
@@ -473,6 +484,21 @@ def title_history(spark, data_dir):
     return history.title_history(w.report_match_metrics, _weighted(w))
 
 
+def title_lineage(spark, data_dir):
+    """Reigns of each title through the editions of an event series."""
+    from ..operators import history
+
+    return history.title_lineage(_weighted(_wh(spark, data_dir)))
+
+
+def record_progression(spark, data_dir):
+    """Events and matches that broke the attendance and length records of their time."""
+    from ..operators import history
+
+    w = _wh(spark, data_dir)
+    return history.record_progression(w.report_event_metrics, w.report_match_metrics)
+
+
 def result_type_by_year(spark, data_dir):
     """Counts and shares of each result type per year."""
     from ..operators import history
@@ -633,9 +659,14 @@ def build_event_warehouse(spark, data_dir):
     """Rebuild every model and report its size and publication."""
     from . import build
 
-    sizes, checks = build.build_event_warehouse(spark, data_dir)
-    checks.count()  # the checks run after the build; failures are reported, never raised
-    return sizes
+    return build.build_event_warehouse(spark, data_dir)[0]
+
+
+def publish_current_warehouse(spark, data_dir):
+    """Publish a warehouse of each event's latest fetch; sizes and failed checks per model."""
+    from . import build
+
+    return build.publish_current_warehouse(spark, data_dir)
 
 
 def export_reports_csv(spark, data_dir):

@@ -81,6 +81,14 @@ class Warehouse:
         return cls(spark, read_raw(spark, data_dir, "raw_infobox"), read_raw(spark, data_dir, "raw_results"),
                    materialize_dir)
 
+    @classmethod
+    def opened(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """A warehouse that an earlier build wrote to ``folder``; its report views are planned over the stored tables."""
+        w = cls(spark, None, None)
+        stored = [n for n, kind in MODELS.items() if kind == "table" or n.startswith("stage_")]
+        w._models = {n: spark.read.parquet(os.path.join(folder, n)) for n in stored}
+        return w
+
     # ------------------------------------------------------------ plumbing
 
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
