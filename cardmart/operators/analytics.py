@@ -271,16 +271,11 @@ def card_sides(results: DataFrame) -> DataFrame:
     )
 
 
-def match_cards_with_duration(matches: DataFrame, results: DataFrame) -> DataFrame:
-    """Match cards plus the numeric duration behind ``length``."""
-    m = matches.filter(F.col("event_name").isNotNull() & F.col("event_year").isNotNull()
-                       & F.col("match_number").isNotNull())
-    j = m.join(card_sides(results), MATCH_KEYS, "left")
-    return j.select(
+def _card_rows(matches: DataFrame) -> DataFrame:
+    """Everything on a match's card but its two sides, and the numeric duration behind ``length``."""
+    return matches.dropna(subset=MATCH_KEYS).select(
         *MATCH_KEYS,
         "match_type",
-        F.coalesce("winners", F.lit("")).alias("winners"),
-        F.coalesce("losers", F.lit("")).alias("losers"),
         format_mmss("match_duration_seconds").alias("length"),
         F.when(F.col("is_championship_match"), F.coalesce(F.col("title"), F.lit(""))).otherwise(F.lit(""))
         .alias("title"),
@@ -288,9 +283,21 @@ def match_cards_with_duration(matches: DataFrame, results: DataFrame) -> DataFra
     )
 
 
+def _with_sides(picked: DataFrame, results: DataFrame) -> DataFrame:
+    """A few picked, distinct matches with the sides of their cards; no other card is built."""
+    r = results.filter(F.col("participant_role").isin("winner", "loser"))
+    r = r.select(*MATCH_KEYS, "participant_role", "wrestler_name")
+    side = lambda role: F.array_join(F.array_sort(F.collect_set(
+        F.when(F.col("participant_role") == role, F.col("wrestler_name")))), ", ")
+    return picked.join(r, MATCH_KEYS, "left").groupBy(*picked.columns).agg(
+        side("winner").alias("winners"), side("loser").alias("losers"))
+
+
 def match_cards(matches: DataFrame, results: DataFrame) -> DataFrame:
     """One display card per match row: type, sorted winners and losers, length, title."""
-    return match_cards_with_duration(matches, results).drop("match_duration_seconds")
+    sides = [F.coalesce(c, F.lit("")).alias(c) for c in ("winners", "losers")]
+    return _card_rows(matches).join(card_sides(results), MATCH_KEYS, "left").select(
+        *MATCH_KEYS, "match_type", *sides, "length", "title")
 
 
 CARD_COLUMNS = ["event_name", "event_year", "match_number", "match_type", "winners", "losers", "length", "title"]
@@ -317,42 +324,35 @@ def attendance_extremes(events: DataFrame, matches: DataFrame, results: DataFram
             F.struct(F.lit("smallest").alias("kind"), F.col("smallest").alias("e")),
         )).alias("_x")
     ).filter(F.col("_x.e").isNotNull()).select("_x.kind", *[F.col(f"_x.e.{c}").alias(c) for c in cols])
-    mains = main_events(matches).select("event_name", "event_year", "match_number", "match_duration_seconds")
-    sides = card_sides(results)
-    mains = mains.join(sides, MATCH_KEYS, "left")
-    out = ext.join(mains, ["event_name", "event_year"], "left")
+    mains = main_events(matches).select(*MATCH_KEYS, "match_duration_seconds")
+    out = _with_sides(ext.join(mains, ["event_name", "event_year"], "left"), results)
     return out.select(
         "kind", "event_name", "event_year", "event_attendance", "location", "event_venue",
-        F.coalesce("winners", F.lit("")).alias("winners"),
-        F.coalesce("losers", F.lit("")).alias("losers"),
-        format_mmss("match_duration_seconds").alias("length"),
+        "winners", "losers", format_mmss("match_duration_seconds").alias("length"),
     )
 
 
 def duration_extremes(matches: DataFrame, results: DataFrame) -> DataFrame:
     """Cards of the longest match and of the shortest one above zero seconds."""
-    cards = match_cards_with_duration(matches, results).filter(F.col("match_duration_seconds").isNotNull())
-    cols = CARD_COLUMNS + ["match_duration_seconds"]
-    tie = [*_asc_nulls_last("event_year", "event_name", "match_number", "match_type", "winners", "losers",
-                            "length", "title")]
+    cards = _card_rows(matches).filter(F.col("match_duration_seconds").isNotNull())
+    cols = cards.columns
+    tie = _asc_nulls_last("event_year", "event_name", "match_number", "match_type", "length", "title")
     d = F.col("match_duration_seconds")
     longest = cards.agg(_first_by([-d, *tie], cols).alias("e")).select(F.lit("longest").alias("kind"), "e")
     shortest = cards.filter(d > 0).agg(_first_by([d, *tie], cols).alias("e")).select(
         F.lit("shortest").alias("kind"), "e")
-    both = longest.unionByName(shortest).filter(F.col("e").isNotNull())
-    return both.select("kind", *[F.col(f"e.{c}").alias(c) for c in cols])
+    both = longest.unionByName(shortest).filter(F.col("e").isNotNull()).select("kind", "e.*")
+    return _with_sides(both, results).select("kind", *CARD_COLUMNS, "match_duration_seconds")
 
 
 def match_type_debuts(matches: DataFrame, results: DataFrame, phrases: Iterable[str] = DEBUT_PHRASES) -> DataFrame:
     """Per phrase, the card of the earliest match whose type contains it."""
-    cards = match_cards(matches, results)
+    cards = _card_rows(matches).drop("match_duration_seconds")
     ph = cards.select("*", F.explode(F.array(*[F.lit(p) for p in phrases])).alias("phrase"))
     ph = ph.filter(F.lower(F.col("match_type")).contains(F.col("phrase")))
-    key = _asc_nulls_last(_year_int(), "match_number", "event_name", "event_year", "match_type", "winners",
-                          "losers", "length", "title")
-    return ph.groupBy("phrase").agg(_first_by(key, CARD_COLUMNS).alias("c")).select(
-        "phrase", *[F.col(f"c.{c}").alias(c) for c in CARD_COLUMNS]
-    )
+    key = _asc_nulls_last(_year_int(), "match_number", "event_name", "event_year", "match_type", "length", "title")
+    first = ph.groupBy("phrase").agg(_first_by(key, cards.columns).alias("c")).select("phrase", "c.*")
+    return _with_sides(first, results).select("phrase", *CARD_COLUMNS)
 
 
 # ---------------------------------------------------------------- landmarks
