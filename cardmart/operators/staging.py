@@ -91,10 +91,12 @@ def valid_event(name: Column | str = "_name", year: Column | str = "_year",
     return y.between(year_min, year_max) & non_blank(name)
 
 
-def stage_raw_infobox(raw_infobox: DataFrame, year_min: int = YEAR_MIN, year_max: int = YEAR_MAX) -> DataFrame:
-    """One typed event row per valid raw infobox row; repeats stay."""
+def stage_raw_infobox(raw_infobox: DataFrame, year_min: int = YEAR_MIN, year_max: int = YEAR_MAX,
+                      keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """One typed event row per valid raw infobox row, with the raw columns to keep; repeats stay."""
     df = _infobox_fields(raw_infobox).filter(valid_event(year_min=year_min, year_max=year_max))
     df = df.select(
+        *keep,
         F.col("_name").alias("event_name"),
         F.col("_year").alias("event_year"),
         parse.parse_event_date("date").alias("event_date"),
@@ -105,6 +107,7 @@ def stage_raw_infobox(raw_infobox: DataFrame, year_min: int = YEAR_MIN, year_max
         parse.canonical_promotion("promotion").alias("promotion"),
     )
     return df.select(
+        *keep,
         "event_name",
         "event_year",
         "event_date",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -59,3 +60,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def source_status(spark: SparkSession, path: str):
+    """What the file system that holds ``path`` says of it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+
+
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder below the checkpoint root where a job on one input keeps its progress from run to run.
+
+    A folder gets new files, and the job goes on with those.  A single file can
+    only be replaced, so its time and size are part of what names the input.
+    """
+    status = source_status(spark, source)
+    told = [status.getPath().toString()]
+    if not status.isDirectory():
+        told += [str(status.getModificationTime()), str(status.getLen())]
+    return os.path.join(checkpoint_root(spark), f"{name}-{hashlib.sha256(' '.join(told).encode()).hexdigest()[:16]}")

@@ -1,30 +1,28 @@
 """Structured Streaming jobs over scraped rows and stored pages.
 
-Every query keeps its progress in a checkpoint below the shared
-checkpoint folder, so a restart after a stop resumes without loss or
-double counting:
+Each job keeps its progress and its table in one folder below the shared
+checkpoint folder, named by job and input.  A later run goes on where the last
+one stopped and reads only new files:
 
-* current tables (results, infobox) are upserted per micro-batch by a
-  ``foreachBatch`` sink that records the batch id with each committed
-  version, so a replayed batch is a no-op;
+* current tables (results, infobox) are upserted per micro-batch; a batch
+  that is replayed after a stop changes nothing;
 * running counts and first appearances are streaming aggregations whose
-  state lives in Spark's state store;
+  state lives in Spark's state store; only groups that changed are upserted;
 * quarantined and good pages go to exactly-once file sinks.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import parse
 from ..functions.text import clean_text
-from ..operators.batches import BatchMerger, current_infobox, current_results
+from ..operators.batches import BatchMerger, current_results
 from ..operators.extraction import quarantine_reason
 from ..operators.staging import is_header_row
-from ..session import scratch_dir
+from ..session import job_dir, source_status
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,7 +30,7 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not os.path.isdir(path) and "://" not in path:
+    if not source_status(spark, path).isDirectory():
         # A stream source lists a folder; a single stored file is read as a
         # one-file glob of its folder.
         path = path[:-1] + f"[{path[-1]}]"
@@ -49,55 +47,44 @@ def run_to_end(writer, checkpoint: str):
 # --------------------------------------------------------------- upserts
 
 
-def upsert_stream(stream: DataFrame, state_dir: str, checkpoint: str, current=current_results) -> BatchMerger:
-    """Fold every micro-batch into the current table kept under ``state_dir``."""
-    spark = stream.sparkSession
-    merger = BatchMerger(spark, state_dir, current)
+def upsert_stream(stream: DataFrame, work_dir: str, current=current_results, key: str = "event",
+                  mode: str = "append") -> DataFrame:
+    """Fold every micro-batch into the current table kept under ``work_dir``, and return that table."""
+    merger = BatchMerger(stream.sparkSession, f"{work_dir}/current", StructType(stream.schema.fields), current, key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merger.merge(str(batch_id), batch)
+        merger.merge(batch_id, batch)
 
-    run_to_end(stream.writeStream.foreachBatch(merge), checkpoint)
-    return merger
+    run_to_end(stream.writeStream.outputMode(mode).foreachBatch(merge), f"{work_dir}/checkpoint")
+    return merger.table()
 
 
 def stream_results_upsert(spark: SparkSession, raw_results_path: str, work_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Current card of each event from result rows read as a stream of fetch batches."""
-    work_dir = work_dir or scratch_dir(spark, "results-upsert")
+    work_dir = work_dir or job_dir(spark, "results-upsert", raw_results_path)
     schema = spark.read.parquet(raw_results_path).schema
     stream = stream_source(spark, raw_results_path, schema, max_files_per_trigger)
-    merger = upsert_stream(stream, f"{work_dir}/current", f"{work_dir}/checkpoint", current_results)
-    table = merger.table()
-    return table if table is not None else current_results(spark.createDataFrame([], schema))
+    return upsert_stream(stream, work_dir)
+
+
+def latest_infobox(rows: DataFrame) -> DataFrame:
+    """One row per event: the greatest (scraped_at, page_id), ties broken by the
+    least (attendance, date, city, venue, promotion, buy_rate), NULLs last."""
+    tie = [c for name in ("attendance", "date", "city", "venue", "promotion", "buy_rate")
+           for c in (F.col(name).isNull(), F.col(name))]
+    key = F.struct(-F.unix_micros("scraped_at"), -F.col("page_id"), *tie)
+    latest = rows.filter(F.col("event").isNotNull()).groupBy("event").agg(F.min_by(F.struct(*rows.columns), key).alias("r"))
+    return latest.select("r.*")
 
 
 def stream_infobox_upsert(spark: SparkSession, raw_infobox_path: str, work_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Latest infobox row per event label from infobox rows read as a stream.
-
-    A streaming aggregation per event keeps one candidate row in state:
-    the greatest (scraped_at, page_id), ties broken by the least
-    (attendance, date, city, venue, promotion, buy_rate), NULLs last.
-    """
-    work_dir = work_dir or scratch_dir(spark, "infobox-upsert")
+    """Latest infobox row per event label from infobox rows read as a stream."""
+    work_dir = work_dir or job_dir(spark, "infobox-upsert", raw_infobox_path)
     schema = spark.read.parquet(raw_infobox_path).schema
-    cols = [f.name for f in schema.fields]
     stream = stream_source(spark, raw_infobox_path, schema, max_files_per_trigger)
-    tie = []
-    for c in ("attendance", "date", "city", "venue", "promotion", "buy_rate"):
-        tie.extend([F.col(c).isNull(), F.col(c)])
-    key = F.struct(-F.unix_micros("scraped_at"), -F.col("page_id"), *tie)
-    latest = stream.filter(F.col("event").isNotNull()).groupBy("event").agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), key).alias("r")
-    )
-    out = f"{work_dir}/latest"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("r.*").write.mode("overwrite").parquet(out)
-
-    run_to_end(latest.writeStream.outputMode("complete").foreachBatch(publish), f"{work_dir}/checkpoint")
-    return spark.read.parquet(out).select(*cols)
+    return upsert_stream(stream, work_dir, latest_infobox)
 
 
 # ------------------------------------------------------------ aggregations
@@ -106,18 +93,13 @@ def stream_infobox_upsert(spark: SparkSession, raw_infobox_path: str, work_dir:
 def stream_match_type_counts(spark: SparkSession, raw_results_path: str, work_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of staged matches per parsed match type."""
-    work_dir = work_dir or scratch_dir(spark, "type-counts")
+    work_dir = work_dir or job_dir(spark, "type-counts", raw_results_path)
     schema = spark.read.parquet(raw_results_path).schema
     stream = stream_source(spark, raw_results_path, schema, max_files_per_trigger)
     typed = stream.filter(~is_header_row()).select(parse.parse_match_type(clean_text("stipulations")).alias("match_type"))
     counts = typed.groupBy("match_type").agg(F.count(F.lit(1)).alias("n"))
-    out = f"{work_dir}/counts"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{work_dir}/checkpoint")
-    return spark.read.parquet(out)
+    # Counts only grow, so the greatest one of a type is its newest.
+    return upsert_stream(counts, work_dir, lambda rows: rows.groupBy("match_type").agg(F.max("n").alias("n")), "match_type", "update")
 
 
 def stream_first_appearances(spark: SparkSession, raw_results_path: str, work_dir: str | None = None,
@@ -125,7 +107,7 @@ def stream_first_appearances(spark: SparkSession, raw_results_path: str, work_di
     """When each participant name was first seen, and in how many rows."""
     from ..functions.parse import clean_participant
 
-    work_dir = work_dir or scratch_dir(spark, "first-seen")
+    work_dir = work_dir or job_dir(spark, "first-seen", raw_results_path)
     schema = spark.read.parquet(raw_results_path).schema
     stream = stream_source(spark, raw_results_path, schema, max_files_per_trigger)
     kept = stream.filter(~is_header_row())
@@ -145,16 +127,13 @@ def stream_first_appearances(spark: SparkSession, raw_results_path: str, work_di
     first = named.groupBy("wrestler_name").agg(
         F.min(F.struct("scraped_at", "page_id", "event")).alias("f"), F.count(F.lit(1)).alias("n_rows")
     )
-    out = f"{work_dir}/first"
+    first = first.select("wrestler_name", F.col("f.scraped_at").alias("first_seen"), F.col("f.event").alias("first_event"),
+                         F.col("f.page_id").alias("first_page_id"), "n_rows")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "wrestler_name", F.col("f.scraped_at").alias("first_seen"), F.col("f.event").alias("first_event"),
-            F.col("f.page_id").alias("first_page_id"), "n_rows",
-        ).write.mode("overwrite").parquet(out)
+    def newest(rows: DataFrame) -> DataFrame:  # the one of a name that has counted most rows
+        return rows.groupBy("wrestler_name").agg(F.max_by(F.struct(*rows.columns), "n_rows").alias("r")).select("r.*")
 
-    run_to_end(first.writeStream.outputMode("complete").foreachBatch(publish), f"{work_dir}/checkpoint")
-    return spark.read.parquet(out)
+    return upsert_stream(first, work_dir, newest, "wrestler_name", "update")
 
 
 # ------------------------------------------------------------------ pages
@@ -167,7 +146,7 @@ def stream_page_quarantine(spark: SparkSession, pages_path: str, work_dir: str |
     Two exactly-once file sinks: ``quarantine`` (page_id, url, status,
     reason) and ``good`` (the usable page rows).
     """
-    work_dir = work_dir or scratch_dir(spark, "page-quarantine")
+    work_dir = work_dir or job_dir(spark, "page-quarantine", pages_path)
     schema = spark.read.parquet(pages_path).schema
     stream = stream_source(spark, pages_path, schema, max_files_per_trigger)
     tagged = stream.select("*", quarantine_reason().alias("reason"))
