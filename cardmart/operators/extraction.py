@@ -41,9 +41,14 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     )
 
 
+def has_markup() -> Column:
+    """Whether a fetch succeeded and isn't blank."""
+    return F.coalesce(F.col("status") == 200, F.lit(False)) & non_blank("html")
+
+
 def good_pages(pages: DataFrame) -> DataFrame:
-    """Fetches that can be scraped."""
-    return pages.filter(quarantine_reason().isNull())
+    """Fetches that are scraped; one with text but no tags gives no elements."""
+    return pages.filter(has_markup())
 
 
 # ------------------------------------------------------------------ links

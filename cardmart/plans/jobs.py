@@ -15,7 +15,9 @@ from ..operators import credits as cr
 from ..operators import quality as qa
 from ..operators import staging as st
 from ..operators.weighted import expand, weighted_result_metrics
-from ..sources.raw import read_raw
+from ..sources.raw import read_pages, read_raw
+from . import scrape
+from .scrape import PageRun
 from .warehouse import Warehouse
 
 
@@ -357,43 +359,13 @@ def orphan_matches(spark, data_dir):
 # ---------------------------------------------------------- page extraction
 
 
-class _PageRun:
-    """The stored pages of a data folder, shredded once per run.
-
-    The element table is the output of the only Python step; it is
-    checkpointed to the shared checkpoint folder so every later join reads
-    it instead of re-parsing the pages.
-    """
-
-    def __init__(self, spark, data_dir):
-        from ..session import checkpoint_root
-        from ..sources.pages import page_elements
-        from ..sources.raw import read_pages
-
-        checkpoint_root(spark)
-        self.pages = read_pages(spark, data_dir)
-        self.elements = page_elements(self.pages).checkpoint(eager=True)
-        self._links = None
-
-    @property
-    def links(self):
-        from ..operators import extraction as ex
-
-        if self._links is None:
-            self._links = ex.event_links(self.pages, self.elements)
-        return self._links
-
-    @property
-    def fetches(self):
-        from ..operators import extraction as ex
-
-        return ex.linked_fetches(self.pages, self.links)
+def _page_run(spark, data_dir) -> PageRun:
+    return PageRun(spark, read_pages(spark, data_dir))
 
 
 def page_elements(spark, data_dir):
     """Positioned elements of every usable stored page."""
     from ..sources.pages import page_elements as shred
-    from ..sources.raw import read_pages
 
     return shred(read_pages(spark, data_dir))
 
@@ -401,7 +373,6 @@ def page_elements(spark, data_dir):
 def page_quarantine(spark, data_dir):
     """Stored fetches that cannot be scraped, with the reason."""
     from ..operators import extraction as ex
-    from ..sources.raw import read_pages
 
     return ex.page_quarantine(read_pages(spark, data_dir))
 
@@ -409,45 +380,38 @@ def page_quarantine(spark, data_dir):
 def fetch_history(spark, data_dir):
     """Per page url: fetches, failures, first and last fetch, versions."""
     from ..operators import extraction as ex
-    from ..sources.raw import read_pages
 
     return ex.fetch_history(read_pages(spark, data_dir))
 
 
 def event_links(spark, data_dir):
     """Qualifying event links found on category pages."""
-    return _PageRun(spark, data_dir).links
+    return _page_run(spark, data_dir).links
 
 
 def infobox_pairs(spark, data_dir):
     """Infobox key-value pairs of every linked event-page fetch."""
     from ..operators import extraction as ex
 
-    r = _PageRun(spark, data_dir)
+    r = _page_run(spark, data_dir)
     return ex.infobox_pairs(r.elements, r.fetches)
 
 
 def extract_infobox_table(spark, data_dir):
-    """One wide infobox row per linked event-page fetch."""
-    from ..operators import extraction as ex
-
-    r = _PageRun(spark, data_dir)
-    return ex.extract_infobox_table(r.elements, r.fetches)
+    """Scrape and write one wide infobox row per linked event-page fetch, with a report of the run."""
+    return scrape.scraped_table(spark, data_dir, "infobox")
 
 
 def extract_results_table(spark, data_dir):
-    """Raw result rows of every linked event-page fetch."""
-    from ..operators import extraction as ex
-
-    r = _PageRun(spark, data_dir)
-    return ex.extract_results_table(r.elements, r.fetches).drop("row")
+    """Scrape and write the result rows of every linked event-page fetch, with a report of the run."""
+    return scrape.scraped_table(spark, data_dir, "results")
 
 
 def results_header_map(spark, data_dir):
     """Header spellings of results tables and their canonical columns."""
     from ..operators import extraction as ex
 
-    r = _PageRun(spark, data_dir)
+    r = _page_run(spark, data_dir)
     return ex.results_header_map(r.pages, r.elements)
 
 
@@ -455,7 +419,7 @@ def page_event_labels(spark, data_dir):
     """Event label of every linked event-page fetch."""
     from ..operators import extraction as ex
 
-    r = _PageRun(spark, data_dir)
+    r = _page_run(spark, data_dir)
     return ex.page_event_labels(r.elements, r.fetches)
 
 
@@ -548,10 +512,11 @@ def approx_frequent_participants(spark, data_dir):
 
 
 def merge_scrape_batches(spark, data_dir):
-    """Current card of every event: the rows of its latest fetch."""
-    from ..operators import batches
+    """Current card of every event, merged and written from new batches of both raw tables."""
+    from ..sources.raw import table_path
+    from ..streaming import upserts
 
-    return batches.current_results(read_raw(spark, data_dir, "raw_results"))
+    return upserts.merge_scrape_batches(spark, table_path(data_dir, "raw_infobox"), table_path(data_dir, "raw_results"))[1]
 
 
 def scrape_change_log(spark, data_dir):
@@ -571,7 +536,6 @@ def participant_name_variants(spark, data_dir):
 def near_duplicate_pages(spark, data_dir):
     """Pairs of stored event pages under different urls with nearly the same text."""
     from ..operators import similarity
-    from ..sources.raw import read_pages
 
     return similarity.near_duplicate_pages(read_pages(spark, data_dir))
 
@@ -695,3 +659,34 @@ def card_growth(spark, data_dir):
     from ..operators import batches
 
     return batches.card_growth(read_raw(spark, data_dir, "raw_results"))
+
+
+def event_snapshots(spark, data_dir):
+    """Every version of each event's details, with its period of validity."""
+    from ..operators import snapshots
+
+    return snapshots.event_snapshots(read_raw(spark, data_dir, "raw_infobox"))
+
+
+def participant_rating_by_year(spark, data_dir):
+    """Rating of every side after each year in which it had a rated match."""
+    from ..operators import ratings
+
+    return ratings.participant_rating_by_year(_weighted(_wh(spark, data_dir)))
+
+
+def history_from_pages(spark, data_dir):
+    """Match report of a warehouse scraped, built, checked and published from stored pages."""
+    return scrape.history_from_pages(spark, data_dir)
+
+
+def page_load_audit(spark, data_dir):
+    """Per fetch: differences between the matches on the page and the loaded ones."""
+    return scrape.page_load_audit(_page_run(spark, data_dir), read_raw(spark, data_dir, "raw_results"))
+
+
+def scrape_run_report(spark, data_dir):
+    """What a scrape did, per event series; failed pages and totals are written beside the scraped table."""
+    run = _page_run(spark, data_dir)
+    run.write(tables=("results",))
+    return scrape.scrape_run_report(run)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ..functions import parse
 from ..functions.text import clean_text
-from ..operators.batches import BatchMerger, current_results
+from ..operators.batches import BatchMerger, current_infobox, current_results
 from ..operators.extraction import quarantine_reason
 from ..operators.staging import is_header_row
 from ..session import job_dir, source_status
@@ -87,6 +87,20 @@ def stream_infobox_upsert(spark: SparkSession, raw_infobox_path: str, work_dir:
     return upsert_stream(stream, work_dir, latest_infobox)
 
 
+def merge_scrape_batches(spark: SparkSession, raw_infobox_path: str, raw_results_path: str,
+                         work_dir: str | None = None) -> list[DataFrame]:
+    """Merge the files that no earlier run has seen into the current infobox and results tables.
+
+    Both tables keep, per event, the rows of its latest fetch.
+    """
+    merged = []
+    for name, path, current in (("infobox", raw_infobox_path, current_infobox), ("results", raw_results_path, current_results)):
+        stream = stream_source(spark, path, spark.read.parquet(path).schema)
+        folder = f"{work_dir}/{name}" if work_dir else job_dir(spark, f"merged-{name}", path)
+        merged.append(upsert_stream(stream, folder, current))
+    return merged
+
+
 # ------------------------------------------------------------ aggregations
 
 

@@ -113,7 +113,7 @@ def test_infobox_pairs(elements, fetches):
 
 def test_wide_infobox(elements, fetches):
     rows = {r.page_id: r for r in ex.extract_infobox_table(elements, fetches).collect()}
-    assert sorted(rows) == [2, 3, 4]
+    assert sorted(rows) == [2, 3, 4, 7]  # a page of plain text gives a row without details
     assert (rows[2].event, rows[2].tagline, rows[2].buy_rate, rows[2].city, rows[2].venue) == (
         "Gala (1992)", "Be there", "300,000 [1]", "Leeds , England", "New Hall")
     assert rows[4].tagline == "" and rows[4].city is None
@@ -130,7 +130,8 @@ def test_results(elements, fetches):
 
 def test_labels(elements, fetches):
     got = {r.page_id: (r.event, r.year, r.has_year) for r in ex.page_event_labels(elements, fetches).collect()}
-    assert got == {2: ("Gala (1992)", 1992, True), 3: ("Gala", None, False), 4: ("Gala (1994)", 1994, True)}
+    assert got == {2: ("Gala (1992)", 1992, True), 3: ("Gala", None, False), 4: ("Gala (1994)", 1994, True),
+                   7: ("Gala (1995)", 1995, True)}
 
 
 def test_header_map(pages, elements):
