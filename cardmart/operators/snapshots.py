@@ -21,7 +21,8 @@ def event_snapshots(raw_infobox: DataFrame) -> DataFrame:
     earlier details is a new version.  The last one has no end.  Of rows that
     one fetch gives for one event, the least by the details counts.
     """
-    staged = stage_raw_infobox(raw_infobox, keep=ORDER)
+    # Repeats go first, which also parses each text once, before its details are compared.
+    staged = stage_raw_infobox(raw_infobox, keep=ORDER).distinct()
     nulls_last = F.struct(*[c for d in DETAILS for c in (F.col(d).isNull().alias(f"no_{d}"), F.col(d))])
     fetches = staged.groupBy(*KEYS, *ORDER).agg(F.min(nulls_last).alias("d"))
     ranged = with_neighbour(in_ranges(fetches, KEYS, ORDER), KEYS, ORDER, F.col("d"), "_before")
