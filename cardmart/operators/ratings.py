@@ -6,12 +6,10 @@ distributed join and aggregate, and only the years follow one another.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import scratch_dir
 from .history import MATCH_KEYS
 
 START = 1500.0
@@ -34,22 +32,30 @@ def rated_matches(weighted_results: DataFrame) -> DataFrame:
 def participant_rating_by_year(weighted_results: DataFrame) -> DataFrame:
     """One row per name and year with a rated match: its matches of that year and its rating after it."""
     spark = weighted_results.sparkSession
-    checkpoint_root(spark)
-    matches = rated_matches(weighted_results).checkpoint()
+    folder = scratch_dir(spark, "ratings")
+    rated_matches(weighted_results).write.partitionBy("year").parquet(f"{folder}/matches")
+    matches = spark.read.schema("winner string, loser string, year int").parquet(f"{folder}/matches")
     schema = "wrestler_name string, event_year int, rating double, n_rated bigint"
-    ratings, rated = spark.createDataFrame([], schema), []
-    for (year,) in sorted(matches.select("year").distinct().collect()):  # as many as the calendar has years
+    ratings = spark.createDataFrame([], schema)
+    years = sorted(r.year for r in matches.select("year").distinct().collect())  # as many as the calendar has
+    for year in years:
         held = ratings.select("wrestler_name", "rating")
         games = matches.filter(F.col("year") == year)
         for side in ("winner", "loser"):
             games = games.join(held.toDF(side, f"r_{side}"), side, "left").fillna(START, [f"r_{side}"])
         gain = 1 - 1 / (1 + F.pow(F.lit(10.0), (F.col("r_loser") - F.col("r_winner")) / 400))
         scores = games.select(F.inline(F.array(
-            F.struct(F.col("winner").alias("wrestler_name"), F.col("r_winner").alias("held"), gain.alias("score")),
-            F.struct(F.col("loser").alias("wrestler_name"), F.col("r_loser").alias("held"), (-gain).alias("score")))))
-        totals = scores.groupBy("wrestler_name", "held").agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("n_rated"))
-        k = F.least(F.lit(MAX_GAIN), YEAR_GAIN / F.col("n_rated"))
-        now = totals.select("wrestler_name", F.lit(year).alias("event_year"), (F.col("held") + k * F.col("score")).alias("rating"), "n_rated")
-        ratings = now.unionByName(ratings.join(now, "wrestler_name", "left_anti")).checkpoint()
-        rated.append(ratings.filter(F.col("event_year") == year))
-    return reduce(DataFrame.unionByName, rated, spark.createDataFrame([], schema))
+            F.struct(F.col("winner").alias("wrestler_name"), F.col("r_winner").alias("rating"), gain.alias("score")),
+            F.struct(F.col("loser").alias("wrestler_name"), F.col("r_loser").alias("rating"), (-gain).alias("score")))))
+        # All rows of a name carry the same rating: the one held before this year.
+        totals = ratings.drop("n_rated").unionByName(scores, allowMissingColumns=True).groupBy("wrestler_name").agg(
+            F.max("event_year").alias("last"), F.max("rating").alias("held"), F.sum("score").alias("score"), F.count("score").alias("n_rated"))
+        played = F.col("n_rated") > 0
+        k = F.least(F.lit(MAX_GAIN), YEAR_GAIN / F.greatest("n_rated", F.lit(1)))
+        totals.select("wrestler_name", F.when(played, year).otherwise(F.col("last")).alias("event_year"),
+                      F.when(played, F.col("held") + k * F.col("score")).otherwise(F.col("held")).alias("rating"),
+                      "n_rated").write.parquet(f"{folder}/ratings/after={year}")
+        ratings = spark.read.schema(schema).parquet(f"{folder}/ratings/after={year}")
+    if not years:
+        return ratings
+    return spark.read.schema(f"{schema}, after int").parquet(f"{folder}/ratings").filter("event_year = after").drop("after")
