@@ -1,10 +1,9 @@
-"""Removal of passages that occur earlier in the corpus, by winnowing over line hashes.
+"""Removal of passages that occur earlier in the corpus, exact to the word.
 
-A gram is the shortest run of whole lines with at least ``noise_words`` words.  Of the grams in
-every run of lines with ``sure_words`` words, the one with the least hash is a
-fingerprint, so two texts that share such a run share a fingerprint.  Each
-fingerprint is joined to its first occurrence in the corpus, the match is extended line by line both
-ways, and the later copy is deleted.  The first copy of every line stays.
+A word goes when it stands in a run of ``sure_words`` words that occurs earlier, wherever the
+run begins or ends.  To find these runs without comparing all of them, winnowing picks a fingerprint for
+each: of its grams of ``gram_words`` words, the one with the least hash.  Equal runs have equal fingerprints, so only runs
+whose fingerprint occurs again are hashed whole and joined to the first occurrence of that hash.
 """
 
 from __future__ import annotations
@@ -17,109 +16,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ..session import checkpoint_root
-from .words import hash_words, slices, span_hashes
+from ..session import scratch_dir
+from .words import Words, hash_words, slices, span_hashes
 
 
-def fingerprints(texts: list[bytes], noise_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all lines, the first line of each text (and one past the last), and the lines and hashes of fingerprints.
+def fingerprints(words: Words, gram_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words of all runs of ``sure_words`` words within a text, the first word of each one's fingerprint, and the hashes of all grams."""
+    grams = span_hashes(words.hash, np.arange(max(0, len(words.hash) - gram_words + 1)), np.arange(gram_words, len(words.hash) + 1))
+    last = np.repeat(words.first[1:], np.diff(words.first))
+    runs = np.flatnonzero(np.arange(len(last)) + sure_words <= last)
+    if not len(runs):
+        return runs, runs, grams
+    least = np.lib.stride_tricks.sliding_window_view(grams, sure_words - gram_words + 1).argmin(axis=1)
+    return runs, runs + least[runs], grams
 
-    Lines are equal when their words are.
-    """
-    words = hash_words(texts)
-    breaks = np.flatnonzero(np.frombuffer(b"\n".join(texts), np.uint8) == 10)
-    before = np.concatenate([[0], np.searchsorted(words.start, breaks), [len(words.start)]])  # words in front of each line
-    lines = span_hashes(words.hash, before[:-1], before[1:])
-    first = np.concatenate([[0], np.cumsum(np.fromiter((t.count(b"\n") + 1 for t in texts), np.int64, len(texts)))])
-    last = np.repeat(first[1:], np.diff(first))
-    gram_end = np.searchsorted(before, before[:-1] + noise_words)
-    window_end = np.searchsorted(before, before[:-1] + sure_words)
-    whole = np.minimum(gram_end, len(lines))
-    grams = span_hashes(lines, np.arange(len(lines)), whole)
-    starts = np.flatnonzero((window_end <= last) & (np.diff(before) > 0))
-    final = np.searchsorted(gram_end, window_end[starts], "right") - 1
-    chosen = starts.copy()
-    for i in np.flatnonzero(final > starts).tolist():
-        a, b = starts[i], final[i] + 1
-        chosen[i] = a + np.argmin(grams[a:b])
-    chosen = np.unique(chosen)
-    return lines, first, chosen, grams[chosen]
-
-
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of lines of a later text that its earlier text has too, around each shared fingerprint."""
-    for batch in batches:
-        gone = []
-        for row in batch.select(["lines", "earlier_lines", "at"]).to_pylist():
-            own, other, runs, reached = row["lines"], row["earlier_lines"], [], {}
-            for at in sorted(row["at"], key=lambda x: (x["line"], x["earlier"])):
-                start, source = at["line"], at["earlier"]
-                if start < reached.get(start - source, 0):
-                    continue  # inside a run found before
-                end, shift = start, start - source
-                while start > 0 and start > shift and own[start - 1] == other[start - 1 - shift]:
-                    start -= 1
-                while end < len(own) and end - shift < len(other) and own[end] == other[end - shift]:
-                    end += 1
-                reached[shift] = end
-                runs.append({"start": start, "end": end})
-            gone.append(runs)
-        span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(gone, pa.list_(span))], ["row", "runs"])
-
-
-def repeated_runs(docs: DataFrame, noise_words: int = 25, sure_words: int = 50) -> DataFrame:
-    """Runs of lines that occur earlier in the corpus: ``row`` (doc_id and text hash) and ``runs``, an array of (start, end) in lines."""
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once and read by each later step."""
+    folder = scratch_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def repeated_runs(docs: DataFrame, gram_words: int = 25, sure_words: int = 50) -> DataFrame:
+    """Runs of words that occur earlier in the corpus: ``row`` (doc_id and text hash) and ``places``, the first word of each run."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    row_kind = f"struct<doc_id: {kind}, hash: bigint>"
+    placed = f"row struct<doc_id: {kind}, hash: bigint>, place int, hash long"
+
+    def rows_of(batch: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        text = np.searchsorted(words.first, at, "right") - 1
+        return pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(text)), pa.array(at - words.first[text], pa.int32()), pa.array(hashes.view(np.int64))], ["row", "place", "hash"])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mark = pa.struct([("line", pa.int32()), ("gram", pa.int64())])
         for batch, texts in slices(batches):
-            lines, first, chosen, grams = fingerprints(texts, noise_words, sure_words)
-            text = np.searchsorted(first, chosen, "right") - 1
-            marks = pa.StructArray.from_arrays([pa.array(chosen - first[text], pa.int32()), pa.array(grams.view(np.int64))], fields=list(mark))
-            bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(lines.view(np.int64))), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), marks)],
-                ["row", "lines", "marks"],
-            )
+            words = hash_words(texts)
+            _, chosen, grams = fingerprints(words, gram_words, sure_words)
+            chosen = np.unique(chosen)
+            yield rows_of(batch, words, chosen, grams[chosen])
+
+    def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches):
+            words = hash_words(texts)
+            runs, chosen, _ = fingerprints(words, gram_words, sure_words)
+            again = batch.column("again")
+            known = again.flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], again.value_lengths().to_numpy(zero_copy_only=False))
+            runs = runs[np.isin(chosen, known)]
+            yield rows_of(batch, words, runs, span_hashes(words.hash, runs, runs + sure_words))
 
     rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
-    sketches = rows.mapInArrow(sketch, f"row {row_kind}, lines array<long>, marks array<struct<line: int, gram: long>>").filter(F.size("marks") > 0).checkpoint()
-    marks = sketches.select("row", F.explode("marks").alias("mark")).select("row", "mark.*")
-    firsts = marks.groupBy("gram").agg(F.min(F.struct("row", "line")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    later = marks.join(firsts, "gram").filter(F.struct("row", "line") > F.col("first"))
-    pairs = later.groupBy("row", F.col("first.row").alias("earlier_row")).agg(F.collect_list(F.struct("line", F.col("first.line").alias("earlier"))).alias("at"))
-    lines = sketches.select("row", "lines").dropDuplicates(["row"])
-    both = pairs.join(lines, "row").join(lines.select(F.col("row").alias("earlier_row"), F.col("lines").alias("earlier_lines")), "earlier_row")
-    runs = both.select("row", "lines", "earlier_lines", "at").mapInArrow(_extended, f"row {row_kind}, runs array<struct<start: int, end: int>>")
-    return runs.groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs"))
-
-
-@F.udf(StructType([StructField("text", StringType()), StructField("removed", IntegerType())]), useArrow=True)
-def _without(text: str | None, runs: list | None):
-    if runs is None:
-        return None
-    lines = text.split("\n")
-    gone = {i for run in runs for i in range(run["start"], run["end"])}
-    return "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)
-
-
-def drop_repeated_lines(docs: DataFrame, noise_words: int = 25, sure_words: int = 50) -> DataFrame:
-    """The documents without passages that stand earlier in the corpus, and ``removed_lines``.
-
-    Every repeated run of lines with ``sure_words`` words or more is found, and
-    nothing shorter than ``noise_words`` words is deleted.  Earlier means a
-    smaller doc_id, or further up in the same text.  Lines are compared by their words, without case.
+    marks = _stored(rows.mapInArrow(sketch, placed), "passage-marks")
+    shared = marks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    again = marks.join(shared, "hash").groupBy("row").agg(F.collect_set("place").alias("again"))
+    runs = _stored(rows.join(again, "row").mapInArrow(whole_runs, placed), "passage-runs")
+    firsts = runs.groupBy("hash").agg(F.min(F.struct("row", "place")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    later = runs.join(firsts, "hash").filter(F.struct("row", "place") > F.col("first"))
+    return later.groupBy("row").agg(F.collect_set("place").alias("places"))
+
+
+def without_runs(text: str, places: list[int], size: int) -> tuple[str, int]:
+    """The text without the runs of ``size`` words that begin at these places, and how many lines lost words.
+
+    A line that loses all its words goes with its marks and its line break.
+    """
+    data = text.encode()
+    start = hash_words([data]).start
+    gone = np.zeros(len(start) + 1, np.int64)
+    np.add.at(gone, places, 1)
+    np.add.at(gone, np.asarray(places) + size, -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(gone) > 0, prepend=False))
+    breaks = np.concatenate([[-1], np.flatnonzero(np.frombuffer(data, np.uint8) == 10), [len(data)]])
+    kept, at, lines, counted = [], 0, 0, 0
+    for a, b in edges.reshape(-1, 2).tolist():
+        top, bottom = np.searchsorted(breaks, start[[a, b - 1]]).tolist()  # each line is named by the break that ends it
+        lines += bottom - max(top, counted + 1) + 1
+        counted = bottom
+        line_start, line_end = int(breaks[top - 1]) + 1, int(breaks[bottom])
+        opens, closes = a == 0 or start[a - 1] < line_start, b == len(start) or start[b] > line_end
+        cut_from, cut_to = line_start if opens else int(start[a]), line_end if closes else int(start[b])
+        if opens and closes:
+            if cut_to < len(data):
+                cut_to += 1
+            else:
+                cut_from -= 1
+        kept.append(data[at : max(at, cut_from)])
+        at = cut_to
+    return b"".join([*kept, data[at:]]).decode(), lines
+
+
+def drop_repeated_lines(docs: DataFrame, gram_words: int = 25, sure_words: int = 50) -> DataFrame:
+    """The documents without passages that stand earlier in the corpus, and ``removed_lines``, how many lines lost words.
+
+    Every run of ``sure_words`` words or more that occurs earlier goes in full, and nothing else does.  Passages may begin
+    and end within lines.  Earlier means a smaller doc_id, or further up in the same text.  Words are compared without case.
     Null and empty texts, and identical repeated rows of one doc_id, stay as they are; all columns are kept, but for an earlier
     ``removed_lines``.
     """
-    checkpoint_root(docs.sparkSession)
+
+    @F.udf(StructType([StructField("text", StringType()), StructField("removed", IntegerType())]), useArrow=True)
+    def without(text: str | None, places: list | None):
+        return None if places is None else without_runs(text, places, sure_words)
+
     names = [c for c in docs.columns if c != "removed_lines"]
-    gone = repeated_runs(docs, noise_words, sure_words)
+    gone = repeated_runs(docs, gram_words, sure_words)
     rows = docs.select(F.struct(*names).alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"))
-    new = F.when(F.col("runs").isNotNull(), F.col("doc.text"))
-    cut = rows.join(gone, "row", "left").select("doc", _without(new, "runs").alias("cut"))
+    new = F.when(F.col("places").isNotNull(), F.col("doc.text"))
+    cut = rows.join(gone, "row", "left").select("doc", without(new, "places").alias("cut"))
     text = F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.col("cut.text"))
     return cut.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in names), F.coalesce("cut.removed", F.lit(0)).alias("removed_lines"))

@@ -134,3 +134,13 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert got[100].text == "" and got[101].text is None and got[103].text == "\n\n" and got[104].text == ""
     assert got[105].text.count("a b c") < 20
     assert drop_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_passages_within_lines_go(spark):
+    rng = random.Random(12)
+    passage = prose(rng, 53, 53)
+    texts = [f"{prose(rng, 30, 30)} {passage} {prose(rng, 30, 30)}" for _ in range(3)]
+    got = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert got[0].text == texts[0] and got[0].removed_lines == 0
+    for i in (1, 2):
+        assert got[i].text == texts[i].replace(passage + " ", "") and got[i].removed_lines == 1
