@@ -1,9 +1,10 @@
 """Removal of passages that occur earlier in the corpus, exact to the word.
 
 A word goes when it stands in a run of ``sure_words`` words that occurs earlier, wherever the
-run begins or ends.  To find these runs without comparing all of them, winnowing picks a fingerprint for
-each: of its grams of ``gram_words`` words, the one with the least hash.  Equal runs have equal fingerprints, so only runs
-whose fingerprint occurs again are hashed whole and joined to the first occurrence of that hash.
+run begins or ends.  Winnowing finds these runs without comparing all of them: the fingerprint of a run is that of its
+grams of ``gram_words`` words with the least hash, so equal runs have equal fingerprints.  Neighbouring runs with one
+fingerprint form a block.  Of blocks that are equal as a whole, all but the first go; single runs are
+compared only between different blocks around the same fingerprint.
 """
 
 from __future__ import annotations
@@ -17,7 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ..session import scratch_dir
-from .words import Words, hash_words, slices, span_hashes
+from .words import Words, hash_words, mix, slices, span_hashes
+
+#: Bits of the filter for fingerprints that occur again.  A crowded filter lets more blocks through to the exact comparison; it loses none.
+FILTER_BITS = 1 << 27
+#: Names a row by its doc_id and a hash of doc_id and text.
+ROW = "struct(doc_id, xxhash64(doc_id, text) AS hash) AS row"
 
 
 def fingerprints(words: Words, gram_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,51 +44,90 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _bits(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of the low bits of the hashes: what isn't in it isn't among them."""
+    bit = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part, bits in parts.collect():
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
+
+
+def _among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each hash may be one of those in a bitmap."""
+    bit = hashes & np.uint64(FILTER_BITS - 1)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
 def repeated_runs(docs: DataFrame, gram_words: int = 25, sure_words: int = 50) -> DataFrame:
-    """Runs of words that occur earlier in the corpus: ``row`` (doc_id and text hash) and ``places``, the first word of each run."""
+    """Runs of words that occur earlier in the corpus: ``row`` (as ROW) and ``runs``, an array of (start, size) in words."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    placed = f"row struct<doc_id: {kind}, hash: bigint>, place int, hash long"
-
-    def rows_of(batch: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        text = np.searchsorted(words.first, at, "right") - 1
-        return pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(text)), pa.array(at - words.first[text], pa.int32()), pa.array(hashes.view(np.int64))], ["row", "place", "hash"])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in slices(batches):
+            _, chosen, grams = fingerprints(hash_words(texts), gram_words, sure_words)
+            yield pa.RecordBatch.from_arrays([pa.array(grams[np.unique(chosen)].view(np.int64))], ["hash"])
+
+    marks = docs.select("text").mapInArrow(sketch, "hash long")
+    shared = docs.sparkSession.sparkContext.broadcast(_bits(marks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")))
+
+    def cut_blocks(batch: pa.RecordBatch, texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Words, runs, the first run of each block and one past the last, and of each block: text, start, size, gram, hash and key."""
+        words = hash_words(texts)
+        runs, chosen, grams = fingerprints(words, gram_words, sure_words)
+        known = _among(grams[chosen], shared.value)
+        runs, chosen = runs[known], chosen[known]
+        marked, first, count = np.unique(chosen, return_index=True, return_counts=True)
+        start, size = runs[first], count + sure_words - 1
+        text = np.searchsorted(words.first, start, "right") - 1
+        hashes = span_hashes(words.hash, start, start + size)
+        ids = batch.column("row").field("hash").to_numpy(zero_copy_only=False).view(np.uint64)
+        key = mix(hashes ^ mix(ids[text] + (start - words.first[text]).astype(np.uint64)))
+        return words, runs, np.append(first, len(runs)), [text, start - words.first[text], size, grams[marked], hashes, key]
+
+    def all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
-            words = hash_words(texts)
-            _, chosen, grams = fingerprints(words, gram_words, sure_words)
-            chosen = np.unique(chosen)
-            yield rows_of(batch, words, chosen, grams[chosen])
-
-    def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            text, start, size, *hashes = cut_blocks(batch, texts)[3]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(pa.array(text)), pa.array(start, pa.int32()), pa.array(size, pa.int32()), *(pa.array(x.view(np.int64)) for x in hashes)], ["row", "start", "size", "gram", "hash", "key"]
+            )
+
+    row_kind = f"row struct<doc_id: {kind}, hash: bigint>"
+    rows = docs.select(F.expr(ROW), "text")
+    blocks = _stored(rows.mapInArrow(all_blocks, f"{row_kind}, start int, size int, gram long, hash long, key long"), "passage-blocks")
+    place = F.struct("row", "start")
+    firsts = blocks.groupBy("hash").agg(F.min(F.struct("row", "start", "gram", "key")).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = _stored(firsts.select("hash", F.struct("first.row", "first.start").alias("first"), "first.gram", "first.key", "n"), "passage-firsts")
+    later = blocks.select("row", "start", "size", "hash").join(firsts.filter("n > 1").select("hash", "first"), "hash").filter(place > F.col("first"))
+    varied = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
+    compared = docs.sparkSession.sparkContext.broadcast(_bits(firsts.join(varied, "gram", "left_semi").select(F.col("key").alias("hash"))))
+
+    def single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
-            words = hash_words(texts)
-            runs, chosen, _ = fingerprints(words, gram_words, sure_words)
-            again = batch.column("again")
-            known = again.flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], again.value_lengths().to_numpy(zero_copy_only=False))
-            runs = runs[np.isin(chosen, known)]
-            yield rows_of(batch, words, runs, span_hashes(words.hash, runs, runs + sure_words))
-
-    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
-    marks = _stored(rows.mapInArrow(sketch, placed), "passage-marks")
-    shared = marks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
-    again = marks.join(shared, "hash").groupBy("row").agg(F.collect_set("place").alias("again"))
-    runs = _stored(rows.join(again, "row").mapInArrow(whole_runs, placed), "passage-runs")
-    firsts = runs.groupBy("hash").agg(F.min(F.struct("row", "place")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    later = runs.join(firsts, "hash").filter(F.struct("row", "place") > F.col("first"))
-    return later.groupBy("row").agg(F.collect_set("place").alias("places"))
-
-
-def without_runs(text: str, places: list[int], size: int) -> tuple[str, int]:
-    """The text without the runs of ``size`` words that begin at these places, and how many lines lost words.
+            words, runs, first, (*_, key) = cut_blocks(batch, texts)
+            runs = runs[np.repeat(_among(key, compared.value), np.diff(first))]
+            text = np.searchsorted(words.first, runs, "right") - 1
+            hashes = span_hashes(words.hash, runs, runs + sure_words)
+            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(text)), pa.array(runs - words.first[text], pa.int32()), pa.array(hashes.view(np.int64))], ["row", "start", "hash"])
+
+    single = _stored(rows.mapInArrow(single_runs, f"{row_kind}, start int, hash long"), "passage-runs")
+    known = single.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    again = single.join(known, "hash").filter(place > F.col("first")).select("row", "start", F.lit(sure_words).alias("size"))
+    return later.select("row", "start", "size").union(again).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+
+
+def without_runs(text: str, runs: list[dict]) -> tuple[str, int]:
+    """The text without these runs (start and size in words), and how many lines lost words.
 
     A line that loses all its words goes with its marks and its line break.
     """
     data = text.encode()
     start = hash_words([data]).start
     gone = np.zeros(len(start) + 1, np.int64)
-    np.add.at(gone, places, 1)
-    np.add.at(gone, np.asarray(places) + size, -1)
+    for run in runs:
+        gone[run["start"]] += 1
+        gone[run["start"] + run["size"]] -= 1
     edges = np.flatnonzero(np.diff(np.cumsum(gone) > 0, prepend=False))
     breaks = np.concatenate([[-1], np.flatnonzero(np.frombuffer(data, np.uint8) == 10), [len(data)]])
     kept, at, lines, counted = [], 0, 0, 0
@@ -103,6 +148,11 @@ def without_runs(text: str, places: list[int], size: int) -> tuple[str, int]:
     return b"".join([*kept, data[at:]]).decode(), lines
 
 
+@F.udf(StructType([StructField("text", StringType()), StructField("removed", IntegerType())]), useArrow=True)
+def _without(text: str | None, runs: list | None):
+    return None if runs is None else without_runs(text, runs)
+
+
 def drop_repeated_lines(docs: DataFrame, gram_words: int = 25, sure_words: int = 50) -> DataFrame:
     """The documents without passages that stand earlier in the corpus, and ``removed_lines``, how many lines lost words.
 
@@ -111,15 +161,10 @@ def drop_repeated_lines(docs: DataFrame, gram_words: int = 25, sure_words: int =
     Null and empty texts, and identical repeated rows of one doc_id, stay as they are; all columns are kept, but for an earlier
     ``removed_lines``.
     """
-
-    @F.udf(StructType([StructField("text", StringType()), StructField("removed", IntegerType())]), useArrow=True)
-    def without(text: str | None, places: list | None):
-        return None if places is None else without_runs(text, places, sure_words)
-
     names = [c for c in docs.columns if c != "removed_lines"]
     gone = repeated_runs(docs, gram_words, sure_words)
-    rows = docs.select(F.struct(*names).alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"))
-    new = F.when(F.col("places").isNotNull(), F.col("doc.text"))
-    cut = rows.join(gone, "row", "left").select("doc", without(new, "places").alias("cut"))
+    rows = docs.select(F.struct(*names).alias("doc"), F.expr(ROW))
+    new = F.when(F.col("runs").isNotNull(), F.col("doc.text"))
+    cut = rows.join(gone, "row", "left").select("doc", _without(new, "runs").alias("cut"))
     text = F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.col("cut.text"))
     return cut.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in names), F.coalesce("cut.removed", F.lit(0)).alias("removed_lines"))

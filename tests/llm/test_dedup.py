@@ -144,3 +144,29 @@ def test_passages_within_lines_go(spark):
     assert got[0].text == texts[0] and got[0].removed_lines == 0
     for i in (1, 2):
         assert got[i].text == texts[i].replace(passage + " ", "") and got[i].removed_lines == 1
+
+
+def test_a_passage_goes_in_full_when_parts_of_it_stand_earlier(spark):
+    rng = random.Random(13)
+    a, g, b = prose(rng, 45, 45), prose(rng, 25, 25), prose(rng, 45, 45)
+    own = [prose(rng, 30, 30) for _ in range(4)]
+    texts = [f"{own[0]}\n{g}", f"{own[1]}\n{a}\n{g}\n{b}", f"{own[2]}\n{a}\n{g}\n{b}", f"{own[3]}\n{g}\n{b}"]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: own[2], 3: own[3]}
+
+
+def test_runs_equal_brute_force(spark):
+    rng = random.Random(14)
+    parts = [prose(rng, n, n) for n in (20, 30, 35, 45, 60)]
+    texts = [" ".join(rng.choice(parts) if rng.random() < 0.7 else prose(rng, 9) for _ in range(8)) for _ in range(60)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        words, gone = plain_words(text), set()
+        for at in range(len(words) - 49):
+            run = tuple(words[at : at + 50])
+            if run in seen:
+                gone.update(range(at, at + 50))
+            seen.add(run)
+        want[i] = [w for at, w in enumerate(words) if at not in gone]
+    got = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(5)).collect()
+    assert {r.doc_id: plain_words(r.text) for r in got} == want
