@@ -2,8 +2,8 @@
 
 Numbers, names and units become typed placeholders.  Windows of the resulting templates are
 hashed and joined with those of the benchmark.  Where enough of an item matches, the
-values behind the placeholders are compared: a re-parameterised question replaces each
-value by the same other one throughout, while a chance match doesn't.
+values behind the placeholders are compared, unless the literal words suffice: a re-parameterised
+question replaces most values by the same other one throughout, while a chance match of placeholders doesn't.
 
 Only DataFrame functions are used.
 """
@@ -64,21 +64,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     matches = template_windows(texts, "doc_id", window).join(known, "hash")
     by_shift = matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"))
     by_item = by_shift.groupBy("doc_id", "item_id").agg(
-        F.max_by(F.struct("shift", "places"), F.struct(F.size("places"), -F.col("shift"))).alias("best"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found")
+        F.max_by(F.struct("shift", "places"), F.struct(F.size("places"), -F.col("shift"))).alias("best"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("found")
     )
     parts = items.select("item_id", word_array(F.col("text")).alias("item_words"), template_array(F.col("text")).alias("item_template"))
-    share = F.col("found") / F.greatest(F.size("item_words") - window + 1, F.lit(1))
+    share = F.size("found") / F.greatest(F.size("item_words") - window + 1, F.lit(1))
     likely = by_item.join(parts, "item_id").withColumn("share", share).filter(F.col("share") >= least_share)
 
     # Values are compared within matching windows only: behind an added or left-out word the places no longer agree.
     covered = F.array_distinct(F.flatten(F.transform("best.places", lambda p: F.sequence(p, p + window - 1))))
+    matched = F.array_distinct(F.flatten(F.transform("found", lambda p: F.sequence(p, p + window - 1))))
+    literal = F.size(F.filter(matched, lambda i: ~F.get("item_template", i).rlike("[012]"))) / F.size("item_template")
     placed = likely.join(texts, "doc_id").select(
-        "doc_id", "item_id", "share", "best.shift", covered.alias("covered"), "item_words", "item_template", word_array(F.col("text")).alias("words")
+        "doc_id", "item_id", "share", literal.alias("literal"), "best.shift", covered.alias("covered"), "item_words", "item_template", word_array(F.col("text")).alias("words")
     )
     slot_places = F.filter("covered", lambda i: F.get("item_template", i).rlike("[012]"))
     both = F.transform(slot_places, lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("words", i + F.col("shift")).alias("doc")))
-    values = placed.select("doc_id", "item_id", "share", F.array_distinct(both).alias("values"))
+    values = placed.select("doc_id", "item_id", "share", "literal", F.array_distinct(both).alias("values"))
     slots = F.size(F.array_distinct(F.col("values.item")))
     changed = F.size(F.filter("values", lambda x: x["item"] != x["doc"]))
-    consistent = values.filter(F.size("values") == slots)
-    return consistent.select("doc_id", "item_id", "share", slots.alias("slots"), changed.alias("changed_slots")).dropDuplicates(["doc_id", "item_id"])
+    pairs = F.col("values")
+    steady = F.size(F.filter(F.array_distinct(F.col("values.item")), lambda v: F.size(F.filter(pairs, lambda x: x["item"] == v)) == 1))
+    sure = values.filter((F.col("literal") >= least_share) | (2 * steady >= slots))
+    return sure.select("doc_id", "item_id", "share", slots.alias("slots"), changed.alias("changed_slots")).dropDuplicates(["doc_id", "item_id"])

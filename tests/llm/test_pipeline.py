@@ -17,7 +17,7 @@ def test_leaks(spark):
     rng = random.Random(10)
     items = [(0, ITEM), (1, prose(rng, 40)), (2, None), (3, "Short one"), (4, "..."), (1, "repeated id")]
     swapped = ITEM.replace("Anna", "Clara").replace("Berta", "Dora").replace("12", "95").replace("7", "8").replace("km", "miles")
-    mixed = ITEM.replace("12", "95", 1)  # the same number would have two values
+    mixed = ITEM.replace("12", "95", 1)  # the same number has two values
     docs = [
         (10, f"{prose(rng, 50)} {ITEM} {prose(rng, 9)}"), (11, f"{prose(rng, 300)}\n{swapped}"), (12, f"x {mixed}"), (13, items[1][1].upper()), (14, edited(rng, f"{items[1][1]} {prose(rng, 20)}", 1)),
         (15, prose(rng, 500)), (16, None), (17, ""), (18, "short, one"), (19, "A short one more"), (20, f"{ITEM} " * 50), (20, f"{ITEM} " * 50), (None, ITEM),
@@ -26,7 +26,7 @@ def test_leaks(spark):
     table = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, words string").repartition(3)
     benchmark = spark.createDataFrame(items[:5], "item_id long, text string")
     found = {(r.doc_id, r.item_id): (r.slots, r.changed_slots) for r in find_leaks(table, benchmark).collect()}
-    assert {d for d, _ in found} >= {10, 11, 14, 18, 20, 21} and not {d for d, _ in found} & {12, 15, 16, 17, 19, None}
+    assert {d for d, _ in found} >= {10, 11, 12, 14, 18, 20, 21} and not {d for d, _ in found} & {15, 16, 17, 19, None}
     assert found[10, 0][1] == 0 and found[11, 0][1] == found[11, 0][0] - 1  # all but the 3
     assert find_leaks(table.limit(0), benchmark).collect() == find_leaks(table, benchmark.limit(0)).collect() == []
 
