@@ -38,8 +38,10 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each class of near duplicates."""
-    return keep(docs, near_duplicate_classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    """Keeps the first document of each class of near duplicates, once when its row is repeated; rows without doc_id are never repeats."""
+    kept = keep(docs, near_duplicate_classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumns({"_hash": F.xxhash64("text"), "_own": own}).dropDuplicates(["doc_id", "_hash", "_own"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,6 +37,15 @@ def test_plan_has_no_python(spark):
     assert "Python" not in plan and "Arrow" not in plan and "CartesianProduct" not in plan
 
 
+def test_repeated_rows_stay_once(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(15)
+    rows = [(i, prose(rng, 60)) for i in range(5)]
+    docs = spark.createDataFrame([*rows, *rows, (None, "a b"), (None, "c d")], "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(r for r in got if r[0] is not None) == rows and len(got) == 7
+
+
 def test_pipeline(spark, tmp_path):
     if "TOKENIZER_DIR" not in os.environ or importlib.util.find_spec("corpus_pipeline") is None:
         pytest.skip("needs TOKENIZER_DIR and corpus_pipeline on the path")
