@@ -26,11 +26,19 @@ def test_leaks(spark):
     table = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, words string").repartition(3)
     benchmark = spark.createDataFrame(items[:5], "item_id long, text string")
     found = {(r.doc_id, r.item_id): (r.slots, r.changed_slots) for r in find_leaks(table, benchmark).collect()}
-    assert {d for d, _ in found} >= {10, 11, 12, 14, 18, 20, 21} and not {d for d, _ in found} & {15, 16, 17, 19, None}
+    assert {d for d, _ in found} >= {10, 11, 12, 14, 18, 19, 20, 21} and not {d for d, _ in found} & {15, 16, 17, None}
     assert found[10, 0][1] == 0 and found[11, 0][1] == found[11, 0][0] - 1  # all but the 3
     assert find_leaks(table.limit(0), benchmark).collect() == find_leaks(table, benchmark.limit(0)).collect() == []
 
 
+def test_leaks_with_longer_names_and_numbers_and_short_items(spark):
+    items = [(0, "Tom has 4 red apples in a bag. Tom gives 2 of them to a friend. How many are left?"), (1, "What is the capital of France?")]
+    swapped = items[0][1].replace("Tom", "Anna Lee").replace("4", "1,200").replace("2 of", "3.5 of")
+    docs = [(1, f"some words first. {swapped} and more"), (2, f"we asked them: {items[1][1]} nobody knew it then"), (3, "we asked them: What is the capital of Spain? nobody knew"), (4, items[0][1].lower())]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 0), (2, 1), (4, 0)}
+
+
 def test_plan_has_no_python(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     plan = find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id"))._jdf.queryExecution().executedPlan().toString()
