@@ -1,8 +1,8 @@
 """Named corpus jobs over a data folder.
 
 Each takes the session and a folder with the Parquet tables ``documents`` (doc_id,
-text), ``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text), and
-returns a DataFrame over all documents.  Tokenizer files are read from the folder that the
+text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id,
+embedding), and returns a DataFrame over all documents or vectors.  Tokenizer files are read from the folder that the
 environment variable TOKENIZER_DIR names on every machine.
 """
 
@@ -13,13 +13,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .centroids import cluster_vectors
 from .decontamination import find_leaks
 from .exact_dedup import find_exact_copies
+from .language import fit_languages, label_languages
 from .licenses import scan_licenses
 from .line_dedup import drop_repeated_lines
 from .near_duplicates import near_duplicate_classes
 from .personal_data import find_personal_data
 from .quality import select_quality
+from .ranked_search import rank_documents
 from .sentence_pieces import encode_documents
 from .token_counts import count_tokens
 from .toxicity import fit_toxicity, score_toxicity
@@ -107,3 +110,25 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents hold, word for word or with other numbers, names or units."""
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document, learned from the stored languages of two thirds; a document without doc_id isn't held out."""
+    docs = table(spark, data_dir, "documents")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    found = label_languages(docs, fit_languages(docs.filter(~held)))
+    return found.select("doc_id", held.alias("held_out"), F.col("lang").alias("lang_pred"), F.col("share").alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster, its squared distance, the inertia of its cluster and of all, and a digest of the centroid."""
+    found = cluster_vectors(table(spark, data_dir, "embeddings"))
+    clusters = found.groupBy("cluster", "centroid").agg(F.sum("distance").alias("cluster_inertia")).drop("centroid")
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    total = found.agg(F.sum("distance")).scalar()
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", total.alias("inertia"), digest.alias("centroid_sha256"))  # a row a cluster
