@@ -171,6 +171,23 @@ def extract_infobox_table(elements: DataFrame, fetches: DataFrame) -> DataFrame:
     return out.select("page_id", F.col("link_title").alias("event"), *INFOBOX_COLUMNS[1:])
 
 
+def infobox_master(elements: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One row per linked fetch with a field for every infobox key that any page has: page_id and ``fields``.
+
+    ``fields`` lists (name, value) in the order of the table's columns: Event (the link title, in place of a key of that name), Tagline,
+    brand and buy_rate if any page has them, then all other keys by code point.  A key that a page lacks gives ''.
+    """
+    pairs = _positioned_pairs(elements, fetches).filter(F.col("key") != "Event")
+    keys = {r.key for r in pairs.select("key").distinct().collect()}  # the columns of one table
+    leading = ["Tagline", *(k for k in ("brand", "buy_rate") if k in keys)]
+    names = [*leading, *sorted(keys - set(leading))]
+    boxes = pairs.groupBy("page_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_box"))
+    field = lambda name, value: F.struct(name.alias("name"), value.alias("value"))
+    found = F.transform(F.array(*map(F.lit, names)), lambda n: field(n, F.coalesce(F.try_element_at("_box", n), F.lit(""))))
+    event = F.array(field(F.lit("Event"), F.col("link_title")))
+    return fetches.join(boxes, "page_id").select("page_id", F.concat(event, found).alias("fields"))
+
+
 # ---------------------------------------------------------------- results
 
 
@@ -216,6 +233,19 @@ def pick_results_table(elements: DataFrame) -> DataFrame:
     return ok.groupBy("page_id").agg(F.min("tbl").alias("tbl"))
 
 
+def _results_heading(elements: DataFrame) -> DataFrame:
+    """Per page, the position of the first h2 or h3 whose text holds Results: (page_id, _hpos)."""
+    heads = elements.filter((F.col("kind") == "h") & F.col("tag").isin("h2", "h3") & F.col("text").contains("Results"))
+    return heads.groupBy("page_id").agg(F.min("pos").alias("_hpos"))
+
+
+def table_behind_heading(elements: DataFrame, reach: int = 15) -> DataFrame:
+    """Per page, the first wikitable among the ``reach`` elements that open after the Results heading: (page_id, tbl)."""
+    tables = elements.filter((F.col("kind") == "table") & F.array_contains(F.split("cls", r"\s+"), "wikitable"))
+    near = tables.join(_results_heading(elements), "page_id").filter((F.col("pos") - F.col("_hpos")).between(1, reach))
+    return near.groupBy("page_id").agg(F.min_by("tbl", "pos").alias("tbl"))
+
+
 def result_table_rows(elements: DataFrame, picked: DataFrame) -> DataFrame:
     """(page_id, no, results, stipulations, times) from each picked table."""
     cells = elements.filter(F.col("kind") == "cell").join(picked, ["page_id", "tbl"]).select(
@@ -250,15 +280,10 @@ def result_table_rows(elements: DataFrame, picked: DataFrame) -> DataFrame:
 def result_list_rows(elements: DataFrame, pages_without_table: DataFrame) -> DataFrame:
     """List items under the first Results heading, for pages without a results table."""
     el = elements.join(pages_without_table, "page_id", "left_semi")
-    heading = (
-        el.filter((F.col("kind") == "h") & F.col("tag").isin("h2", "h3") & F.col("text").contains("Results"))
-        .groupBy("page_id")
-        .agg(F.min("pos").alias("_hpos"))
-    )
     items = el.filter(F.col("kind") == "li").select("page_id", F.col("tbl").alias("lst"), "row", "text")
     lists = el.filter(F.col("kind") == "ul").select("page_id", F.col("tbl").alias("lst"), "pos")
     lists = lists.join(items.select("page_id", "lst").distinct(), ["page_id", "lst"], "left_semi")
-    first = lists.join(heading, "page_id").filter(F.col("pos") > F.col("_hpos")).groupBy("page_id").agg(
+    first = lists.join(_results_heading(el), "page_id").filter(F.col("pos") > F.col("_hpos")).groupBy("page_id").agg(
         F.min_by("lst", "pos").alias("lst")
     )
     return items.join(first, ["page_id", "lst"]).select(
@@ -298,6 +323,30 @@ def extract_results_table(elements: DataFrame, fetches: DataFrame) -> DataFrame:
     return rows.select("page_id", "event", "no", "results", "stipulations", "times")
 
 
+def results_master(elements: DataFrame, fetches: DataFrame, heading_years: tuple[int, ...] = (1990,)) -> DataFrame:
+    """One card per linked fetch: page_id, event, how its results were found, from which table, and its matches.
+
+    Pages of events in ``heading_years`` are first searched for a table close behind the Results heading, whatever its headers.  All
+    other pages, and those without such a table, give the first table with results headers, else the list behind the
+    heading.  ``found_by`` is heading, headers, list or NULL; a chosen table without valid rows stays chosen.
+    """
+    el = elements.join(fetches.select("page_id"), "page_id", "left_semi")
+    labels = page_event_labels(el, fetches).select("page_id", "event", "year")
+    by_heading = table_behind_heading(el.join(labels.filter(F.col("year").isin(*heading_years)), "page_id", "left_semi"))
+    by_headers = pick_results_table(el.join(by_heading, "page_id", "left_anti"))
+    picked = by_heading.withColumn("_by", F.lit("heading")).unionByName(by_headers.withColumn("_by", F.lit("headers")))
+    lists = result_list_rows(el, fetches.select("page_id").join(picked, "page_id", "left_anti"))
+    rows = result_table_rows(el, picked.select("page_id", "tbl")).unionByName(lists)
+    match = F.struct("no", "results", "stipulations", "times")
+    cards = rows.groupBy("page_id").agg(F.array_sort(F.collect_list(F.struct("row", match.alias("match")))).alias("_m"))
+    found = labels.join(picked, "page_id", "left").join(cards, "page_id", "left")
+    none = F.array().cast("array<struct<no:string,results:string,stipulations:string,times:string>>")
+    return found.select(
+        "page_id", "event", F.coalesce("_by", F.when(F.col("_m").isNotNull(), F.lit("list"))).alias("found_by"),
+        F.col("tbl").alias("table_pos"), F.coalesce("_m.match", none).alias("matches"),
+    )
+
+
 def fetch_history(pages: DataFrame) -> DataFrame:
     """Per url: fetches, failures, first and last fetch, distinct successful versions."""
     ok = (F.col("status") == 200) & non_blank("html")

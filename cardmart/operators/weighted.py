@@ -33,8 +33,9 @@ EXPAND_CHUNK = 4096
 
 
 def weighted_result_metrics(fact_match: DataFrame, bridge: DataFrame, dim_event: DataFrame,
-                            dim_match_type: DataFrame, dim_title: DataFrame, dim_wrestler: DataFrame) -> DataFrame:
-    """The result report as distinct rows with their multiplicity ``n``.
+                            dim_match_type: DataFrame, dim_title: DataFrame, dim_wrestler: DataFrame,
+                            keep: tuple[str, ...] = ()) -> DataFrame:
+    """The result report as distinct rows with their multiplicity ``n``, and the key columns to keep.
 
     Expanding every row ``n`` times gives the result report exactly.
     """
@@ -59,7 +60,15 @@ def weighted_result_metrics(fact_match: DataFrame, bridge: DataFrame, dim_event:
         .join(b, ["dim_event_key", "match_number"], "inner")
         .join(wr, "dim_wrestler_key", "inner")
     )
-    return j.select(*RESULT_COLUMNS, (F.col("_nf") * F.col("_nb")).alias("n"))
+    return j.select(*keep, *RESULT_COLUMNS, (F.col("_nf") * F.col("_nb")).alias("n"))
+
+
+def chunks_of(weighted: DataFrame, weight: str = "n", chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """The rows cut into chunks, numbered ``_c``, of ``_k`` copies and at most ``chunk``."""
+    cols = [c for c in weighted.columns if c != weight]
+    last = F.floor((F.col(weight) - 1) / chunk).cast("int")
+    cut = weighted.select(*cols, F.col(weight).alias("_w"), F.explode(F.sequence(F.lit(0), last)).alias("_c"))
+    return cut.select(*cols, "_c", F.least(F.lit(chunk), F.col("_w") - F.col("_c") * chunk).cast("int").alias("_k"))
 
 
 def expand(weighted: DataFrame, weight: str = "n", chunk: int = EXPAND_CHUNK) -> DataFrame:
@@ -69,13 +78,7 @@ def expand(weighted: DataFrame, weight: str = "n", chunk: int = EXPAND_CHUNK) ->
     rows are redistributed round-robin before the copies are generated.
     """
     cols = [c for c in weighted.columns if c != weight]
-    w = F.col(weight)
-    n_chunks = F.floor((w - 1) / chunk).cast("int")
-    chunks = weighted.select(
-        *cols,
-        w.alias("_w"),
-        F.explode(F.sequence(F.lit(0), n_chunks)).alias("_c"),
-    ).select(*cols, F.least(F.lit(chunk), F.col("_w") - F.col("_c") * chunk).cast("int").alias("_k"))
+    chunks = chunks_of(weighted, weight, chunk)
     parts = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heavy = chunks.filter(F.col("_k") > 1).repartition(parts)
     light = chunks.filter(F.col("_k") <= 1)

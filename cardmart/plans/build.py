@@ -22,9 +22,9 @@ from ..operators import quality as qa
 from ..operators.batches import current_infobox, current_results
 from ..operators.weighted import weighted_result_metrics
 from ..session import checkpoint_root
-from ..sources import csvfiles
+from ..sources import csvfiles, ordered_files
 from ..sources.raw import RAW_RESULTS_COLUMNS, read_raw
-from .warehouse import MODELS, Warehouse
+from .warehouse import MODELS, Warehouse, with_parents
 
 # List of complete builds below a root; the newest is the current warehouse.
 PUBLISHED = "published_warehouses"
@@ -131,6 +131,31 @@ def export_reports_csv(spark: SparkSession, data_dir: str, out_root: str | None
     return csvfiles.read_csv(spark, f"{folder}/report_match_metrics", schema)
 
 
+# How each model that is presented in order is sorted.
+PRESENTED = {
+    "dim_title": ["title"],
+    "dim_match_type": ["match_type"],
+    "dim_wrestler": ["wrestler_name"],
+    "fact_match_metrics": ["dim_event_key", "match_number"],
+    "bridge_match_wrestler": ["dim_event_key", "match_number", "participant_role", "wrestler_name"],
+    "report_match_metrics": ["event_year", "event_name", "match_number"],
+}
+
+
+def export_sorted_models(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the presented models as files that give sorted rows when read by name, and read the match report back so."""
+    folder = run_folder(spark, out_root, "sorted")
+    w = Warehouse.from_dir(spark, data_dir)
+    w.share(with_parents("report_result_metrics"))
+    for name, order in PRESENTED.items():
+        ordered_files.write_in_order(w.model(name), f"{folder}/{name}", order)
+    results = weighted_result_metrics(w.fact_match_metrics, w.bridge_match_wrestler, w.dim_event, w.dim_match_type, w.dim_title,
+                                      w.dim_wrestler, keep=("dim_event_key",))
+    ordered_files.write_in_order(results, f"{folder}/report_result_metrics", ["dim_event_key", "match_number", "participant_role"],
+                                 weight="n", drop=("dim_event_key",))
+    return ordered_files.read_in_order(spark, f"{folder}/report_match_metrics")
+
+
 # Header names the scraper writes.
 RESULTS_HEADER = ["Event", "No.", "Results", "Stipulations", "Times"]
 INFOBOX_HEADER = ["Event", "Tagline", "brand", "buy_rate", "attendance", "city", "date", "promotion", "venue"]

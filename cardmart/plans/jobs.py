@@ -18,7 +18,7 @@ from ..operators.weighted import expand, weighted_result_metrics
 from ..sources.raw import read_pages, read_raw
 from . import scrape
 from .scrape import PageRun
-from .warehouse import Warehouse
+from .warehouse import Warehouse, with_parents
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -36,6 +36,7 @@ def _weighted(w: Warehouse) -> DataFrame:
         from ..session import checkpoint_root
 
         checkpoint_root(w.spark)
+        w.share(with_parents("report_result_metrics"))
         w._weighted = weighted_result_metrics(
             w.fact_match_metrics, w.bridge_match_wrestler, w.dim_event, w.dim_match_type, w.dim_title,
             w.dim_wrestler,
@@ -218,25 +219,29 @@ def main_events(spark, data_dir):
 def match_cards(spark, data_dir):
     """One display card per match."""
     w = _wh(spark, data_dir)
-    return an.match_cards(w.report_match_metrics, _weighted(w))
+    results = _weighted(w)
+    return an.match_cards(w.report_match_metrics, results)
 
 
 def attendance_extremes(spark, data_dir):
     """Best- and worst-attended events with their main event."""
     w = _wh(spark, data_dir)
-    return an.attendance_extremes(w.report_event_metrics, w.report_match_metrics, _weighted(w))
+    results = _weighted(w)
+    return an.attendance_extremes(w.report_event_metrics, w.report_match_metrics, results)
 
 
 def duration_extremes(spark, data_dir):
     """Cards of the longest and the shortest non-zero match."""
     w = _wh(spark, data_dir)
-    return an.duration_extremes(w.report_match_metrics, _weighted(w))
+    results = _weighted(w)
+    return an.duration_extremes(w.report_match_metrics, results)
 
 
 def match_type_debuts(spark, data_dir):
     """First match of each kind of match."""
     w = _wh(spark, data_dir)
-    return an.match_type_debuts(w.report_match_metrics, _weighted(w))
+    results = _weighted(w)
+    return an.match_type_debuts(w.report_match_metrics, results)
 
 
 def attendance_landmarks(spark, data_dir):
@@ -445,7 +450,8 @@ def title_history(spark, data_dir):
     from ..operators import history
 
     w = _wh(spark, data_dir)
-    return history.title_history(w.report_match_metrics, _weighted(w))
+    results = _weighted(w)
+    return history.title_history(w.report_match_metrics, results)
 
 
 def title_lineage(spark, data_dir):
@@ -543,6 +549,16 @@ def near_duplicate_pages(spark, data_dir):
 # --------------------------------------------------------------- streaming
 
 
+def scrape_infobox_master(spark, data_dir):
+    """All infoboxes in one table whose columns are the keys found in the pages."""
+    return scrape.infobox_master(spark, data_dir)
+
+
+def scrape_results_master(spark, data_dir):
+    """Every event page's match card, also where only the Results heading leads to it."""
+    return scrape.results_master(spark, data_dir)
+
+
 def stream_results_upsert(spark, data_dir):
     """Current card per event, from result rows read as a stream."""
     from ..sources.raw import table_path
@@ -640,6 +656,13 @@ def export_reports_csv(spark, data_dir):
     return build.export_reports_csv(spark, data_dir)
 
 
+def export_sorted_models(spark, data_dir):
+    """Write the models in presentation order; the match report read back file by file."""
+    from . import build
+
+    return build.export_sorted_models(spark, data_dir)
+
+
 def load_scraped_files(spark, data_dir):
     """Scraped CSV folders loaded as all-string raw tables."""
     from . import build

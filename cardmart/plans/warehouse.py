@@ -5,9 +5,10 @@ three reports, built from the two raw tables.
 children.  Each model is built lazily on first use and memoised, so a job
 that needs one report plans only that report and its parents.
 
-Without ``materialize_dir`` nothing is written: a job scans only the raw
-columns that its own models need.  With it, as in a build, staging and every
-table model are written once and read back by their children.
+A job whose only reader of a raw table is one model scans and parses just what
+that model needs, and writes nothing.  Where several models read the same
+staged rows, these are parsed once and stored for them.  With ``materialize_dir``, as
+in a build, staging and every table model are written and read back by their children.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dimensions as dims
 from ..operators import facts, reports, staging
+from ..session import scratch_dir
 from ..sources.raw import read_raw
 
 # Models in build order, with how each is published.
@@ -64,6 +66,17 @@ PARENTS = {
 }
 
 
+# Staged columns that only the models of participants read.
+PARTICIPANTS = ("match_winner", "match_loser", "draw_participant_1", "draw_participant_2")
+# Staged columns that no model reads; analyses take them from staging itself.
+UNREAD = ("event", "results", "result_type", "stipulations")
+
+
+def with_parents(name: str) -> set[str]:
+    """The model and all models behind it."""
+    return {name}.union(*map(with_parents, PARENTS[name]))
+
+
 class Warehouse:
     """Lazily built, memoised warehouse models over two raw tables."""
 
@@ -74,6 +87,7 @@ class Warehouse:
         self.raw_results = raw_results
         self.materialize_dir = materialize_dir
         self._models: dict[str, DataFrame] = {}
+        self._shared: dict[str, DataFrame] = {}
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, materialize_dir: str | None = None) -> "Warehouse":
@@ -93,6 +107,7 @@ class Warehouse:
 
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._models:
+            self.share(with_parents(name))
             df = build()
             if self.materialize_dir is not None and name.startswith("stage_"):
                 # Every other model of a build reads these.
@@ -110,6 +125,23 @@ class Warehouse:
             self._models[name] = df
         return self._models[name]
 
+    def share(self, names: set[str]) -> None:
+        """Parse and store the staged rows that several of these models read."""
+        if self.materialize_dir is not None or self.raw_results is None:
+            return
+        for stage in ("stage_raw_infobox", "stage_raw_results"):
+            if sum(stage in PARENTS[n] for n in names) > 1:
+                unread = UNREAD if "dim_wrestler" in names else UNREAD + PARTICIPANTS
+                columns = [c for c in getattr(self, stage).columns if c not in unread]
+                if stage not in self._shared or not set(columns) <= set(self._shared[stage].columns):
+                    folder = scratch_dir(self.spark, stage)
+                    getattr(self, stage).select(columns).write.parquet(folder)
+                    self._shared[stage] = self.spark.read.parquet(folder)
+
+    def staged(self, name: str) -> DataFrame:
+        """Staged rows as models read them: stored if several do."""
+        return self._shared[name] if name in self._shared else getattr(self, name)
+
     def model(self, name: str) -> DataFrame:
         """The named model, building its parents first."""
         if name not in MODELS:
@@ -129,6 +161,7 @@ class Warehouse:
 
         for n in wanted:
             visit(n)
+        self.share(set(order))
         return {n: self.model(n) for n in order}
 
     # -------------------------------------------------------------- models
@@ -147,37 +180,37 @@ class Warehouse:
 
     @property
     def dim_event(self) -> DataFrame:
-        return self._get("dim_event", lambda: dims.dim_event(self.stage_raw_infobox))
+        return self._get("dim_event", lambda: dims.dim_event(self.staged("stage_raw_infobox")))
 
     @property
     def dim_location(self) -> DataFrame:
-        return self._get("dim_location", lambda: dims.dim_location(self.stage_raw_infobox))
+        return self._get("dim_location", lambda: dims.dim_location(self.staged("stage_raw_infobox")))
 
     @property
     def dim_venue(self) -> DataFrame:
-        return self._get("dim_venue", lambda: dims.dim_venue(self.stage_raw_infobox))
+        return self._get("dim_venue", lambda: dims.dim_venue(self.staged("stage_raw_infobox")))
 
     @property
     def dim_promotion(self) -> DataFrame:
-        return self._get("dim_promotion", lambda: dims.dim_promotion(self.stage_raw_infobox))
+        return self._get("dim_promotion", lambda: dims.dim_promotion(self.staged("stage_raw_infobox")))
 
     @property
     def dim_title(self) -> DataFrame:
-        return self._get("dim_title", lambda: dims.dim_title(self.stage_raw_results))
+        return self._get("dim_title", lambda: dims.dim_title(self.staged("stage_raw_results")))
 
     @property
     def dim_match_type(self) -> DataFrame:
-        return self._get("dim_match_type", lambda: dims.dim_match_type(self.stage_raw_results))
+        return self._get("dim_match_type", lambda: dims.dim_match_type(self.staged("stage_raw_results")))
 
     @property
     def dim_wrestler(self) -> DataFrame:
-        return self._get("dim_wrestler", lambda: dims.dim_wrestler(self.stage_raw_results))
+        return self._get("dim_wrestler", lambda: dims.dim_wrestler(self.staged("stage_raw_results")))
 
     @property
     def bridge_match_wrestler(self) -> DataFrame:
         return self._get(
             "bridge_match_wrestler",
-            lambda: facts.bridge_match_wrestler(self.stage_raw_results, self.dim_event, self.dim_wrestler),
+            lambda: facts.bridge_match_wrestler(self.staged("stage_raw_results"), self.dim_event, self.dim_wrestler),
         )
 
     @property
@@ -185,7 +218,7 @@ class Warehouse:
         return self._get(
             "fact_event_metrics",
             lambda: facts.fact_event_metrics(
-                self.stage_raw_infobox, self.dim_event, self.dim_location, self.dim_venue, self.dim_promotion
+                self.staged("stage_raw_infobox"), self.dim_event, self.dim_location, self.dim_venue, self.dim_promotion
             ),
         )
 
@@ -194,7 +227,7 @@ class Warehouse:
         return self._get(
             "fact_match_metrics",
             lambda: facts.fact_match_metrics(
-                self.stage_raw_results, self.dim_event, self.dim_promotion, self.dim_title, self.dim_match_type
+                self.staged("stage_raw_results"), self.dim_event, self.dim_promotion, self.dim_title, self.dim_match_type
             ),
         )
 

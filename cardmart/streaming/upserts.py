@@ -1,25 +1,22 @@
 """Structured Streaming jobs over scraped rows and stored pages.
 
-Each job keeps its progress and its table in one folder below the shared
-checkpoint folder, named by job and input.  A later run goes on where the last
-one stopped and reads only new files:
-
-* current tables (results, infobox) are upserted per micro-batch; a batch
-  that is replayed after a stop changes nothing;
-* running counts and first appearances are streaming aggregations whose
-  state lives in Spark's state store; only groups that changed are upserted;
-* quarantined and good pages go to exactly-once file sinks.
+Each job keeps its progress in one folder below the shared checkpoint
+folder, named by job and input.  A later run goes on where the last one
+stopped and reads only new files.  Spark's file sink appends what a job needs
+of each row exactly once to a plain table, in whatever order batches arrive;
+current rows, counts and first sightings are aggregates of that table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..functions import parse
 from ..functions.text import clean_text
-from ..operators.batches import BatchMerger, current_infobox, current_results
+from ..operators.batches import current_infobox, current_results
 from ..operators.extraction import quarantine_reason
 from ..operators.staging import is_header_row
 from ..session import job_dir, source_status
@@ -47,25 +44,26 @@ def run_to_end(writer, checkpoint: str):
 # --------------------------------------------------------------- upserts
 
 
-def upsert_stream(stream: DataFrame, work_dir: str, current=current_results, key: str = "event",
-                  mode: str = "append") -> DataFrame:
-    """Fold every micro-batch into the current table kept under ``work_dir``, and return that table."""
-    merger = BatchMerger(stream.sparkSession, f"{work_dir}/current", StructType(stream.schema.fields), current, key)
+def append_stream(stream: DataFrame, work_dir: str) -> DataFrame:
+    """Append the stream's new rows to a plain table below ``work_dir``, each exactly once, and return that table."""
+    run_to_end(stream.writeStream.format("parquet").option("path", f"{work_dir}/rows"), f"{work_dir}/checkpoint")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{work_dir}/rows")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merger.merge(batch_id, batch)
 
-    run_to_end(stream.writeStream.outputMode(mode).foreachBatch(merge), f"{work_dir}/checkpoint")
-    return merger.table()
+def written(table: DataFrame, work_dir: str) -> DataFrame:
+    """The table, stored in a new folder below ``work_dir``."""
+    folder = f"{work_dir}/current-{uuid.uuid4().hex[:12]}"
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def stream_results_upsert(spark: SparkSession, raw_results_path: str, work_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Current card of each event from result rows read as a stream of fetch batches."""
-    work_dir = work_dir or job_dir(spark, "results-upsert", raw_results_path)
+    work_dir = work_dir or job_dir(spark, "result-rows", raw_results_path)
     schema = spark.read.parquet(raw_results_path).schema
     stream = stream_source(spark, raw_results_path, schema, max_files_per_trigger)
-    return upsert_stream(stream, work_dir)
+    return written(current_results(append_stream(stream, work_dir)), work_dir)
 
 
 def latest_infobox(rows: DataFrame) -> DataFrame:
@@ -81,10 +79,10 @@ def latest_infobox(rows: DataFrame) -> DataFrame:
 def stream_infobox_upsert(spark: SparkSession, raw_infobox_path: str, work_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest infobox row per event label from infobox rows read as a stream."""
-    work_dir = work_dir or job_dir(spark, "infobox-upsert", raw_infobox_path)
+    work_dir = work_dir or job_dir(spark, "infobox-rows", raw_infobox_path)
     schema = spark.read.parquet(raw_infobox_path).schema
     stream = stream_source(spark, raw_infobox_path, schema, max_files_per_trigger)
-    return upsert_stream(stream, work_dir, latest_infobox)
+    return written(latest_infobox(append_stream(stream, work_dir)), work_dir)
 
 
 def merge_scrape_batches(spark: SparkSession, raw_infobox_path: str, raw_results_path: str,
@@ -96,24 +94,22 @@ def merge_scrape_batches(spark: SparkSession, raw_infobox_path: str, raw_results
     merged = []
     for name, path, current in (("infobox", raw_infobox_path, current_infobox), ("results", raw_results_path, current_results)):
         stream = stream_source(spark, path, spark.read.parquet(path).schema)
-        folder = f"{work_dir}/{name}" if work_dir else job_dir(spark, f"merged-{name}", path)
-        merged.append(upsert_stream(stream, folder, current))
+        folder = f"{work_dir}/{name}" if work_dir else job_dir(spark, f"{name}-batches", path)
+        merged.append(written(current(append_stream(stream, folder)), folder))
     return merged
 
 
-# ------------------------------------------------------------ aggregations
+# ------------------------------------------------- counts and first sightings
 
 
 def stream_match_type_counts(spark: SparkSession, raw_results_path: str, work_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of staged matches per parsed match type."""
-    work_dir = work_dir or job_dir(spark, "type-counts", raw_results_path)
+    work_dir = work_dir or job_dir(spark, "match-types", raw_results_path)
     schema = spark.read.parquet(raw_results_path).schema
     stream = stream_source(spark, raw_results_path, schema, max_files_per_trigger)
     typed = stream.filter(~is_header_row()).select(parse.parse_match_type(clean_text("stipulations")).alias("match_type"))
-    counts = typed.groupBy("match_type").agg(F.count(F.lit(1)).alias("n"))
-    # Counts only grow, so the greatest one of a type is its newest.
-    return upsert_stream(counts, work_dir, lambda rows: rows.groupBy("match_type").agg(F.max("n").alias("n")), "match_type", "update")
+    return append_stream(typed, work_dir).groupBy("match_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_first_appearances(spark: SparkSession, raw_results_path: str, work_dir: str | None = None,
@@ -121,7 +117,7 @@ def stream_first_appearances(spark: SparkSession, raw_results_path: str, work_di
     """When each participant name was first seen, and in how many rows."""
     from ..functions.parse import clean_participant
 
-    work_dir = work_dir or job_dir(spark, "first-seen", raw_results_path)
+    work_dir = work_dir or job_dir(spark, "named-rows", raw_results_path)
     schema = spark.read.parquet(raw_results_path).schema
     stream = stream_source(spark, raw_results_path, schema, max_files_per_trigger)
     kept = stream.filter(~is_header_row())
@@ -138,16 +134,11 @@ def stream_first_appearances(spark: SparkSession, raw_results_path: str, work_di
         "event", "page_id", "scraped_at",
         F.explode(F.array_distinct(F.filter(names, lambda n: n.isNotNull() & (n != "")))).alias("wrestler_name"),
     )
-    first = named.groupBy("wrestler_name").agg(
+    first = append_stream(named, work_dir).groupBy("wrestler_name").agg(
         F.min(F.struct("scraped_at", "page_id", "event")).alias("f"), F.count(F.lit(1)).alias("n_rows")
     )
-    first = first.select("wrestler_name", F.col("f.scraped_at").alias("first_seen"), F.col("f.event").alias("first_event"),
-                         F.col("f.page_id").alias("first_page_id"), "n_rows")
-
-    def newest(rows: DataFrame) -> DataFrame:  # the one of a name that has counted most rows
-        return rows.groupBy("wrestler_name").agg(F.max_by(F.struct(*rows.columns), "n_rows").alias("r")).select("r.*")
-
-    return upsert_stream(first, work_dir, newest, "wrestler_name", "update")
+    return first.select("wrestler_name", F.col("f.scraped_at").alias("first_seen"), F.col("f.event").alias("first_event"),
+                        F.col("f.page_id").alias("first_page_id"), "n_rows")
 
 
 # ------------------------------------------------------------------ pages

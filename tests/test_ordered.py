@@ -9,7 +9,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from cardmart.operators.batches import RESULT_COLUMNS, BatchMerger, current_results, scrape_change_log
+from cardmart.operators.batches import scrape_change_log
 from cardmart.operators.ordered import in_ranges, with_neighbour, with_position
 from cardmart.operators.ratings import participant_rating_by_year
 from cardmart.operators.snapshots import event_snapshots
@@ -75,20 +75,6 @@ def test_change_log_against_plain_python(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
-def test_merger_rewrites_only_touched_buckets(spark, tmp_path):
-    rows = spark.createDataFrame(_random_results(2), RESULTS_SCHEMA).select(*RESULT_COLUMNS)
-    merger = BatchMerger(spark, str(tmp_path), rows.schema)
-    assert merger.table().count() == 0
-    assert merger.merge(0, rows.filter("page_id % 2 = 1")) and not merger.merge(0, rows)
-    assert merger.merge(3, rows.filter("page_id % 2 = 0 and event = 'Fest (1991)'"))
-    assert len(list(tmp_path.glob("rows-000000003-*/bucket=*"))) == 1
-    assert merger.merge(4, rows.filter("event is null")) and merger.merge(5, rows.filter("page_id % 2 = 0"))
-    again = BatchMerger(spark, str(tmp_path), rows.schema)  # as after a stop
-    assert again.last_batch() == 5 and not again.merge(5, rows)
-    want = current_results(rows)
-    assert again.table().exceptAll(want).count() == 0 and want.exceptAll(again.table()).count() == 0
-
-
 def test_yearly_ratings(spark):
     rng = random.Random(3)
     games = [(year, n, *rng.sample(["Ann", "Bo", "Cy", "Di"], 2)) for year in (1990, 1991, 1993) for n in range(30)]
