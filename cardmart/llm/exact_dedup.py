@@ -84,6 +84,6 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     edges = rows.filter("edge").groupBy("text_sha256", "part").agg(F.max("keep").alias("keep"), F.max("size").alias("size"))
     merged = edges.groupBy("text_sha256").agg(F.max("keep").alias("edge_keep"), F.sum("size").alias("edge_size"))
     keep, size = F.coalesce("edge_keep", "keep"), F.coalesce("edge_size", "size")
-    return rows.join(F.broadcast(merged), "text_sha256", "left").select(
+    return rows.join(merged, "text_sha256", "left").select(
         "doc_id", keep.alias("keep_id"), size.alias("group_size"), F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256"
     )

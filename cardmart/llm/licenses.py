@@ -11,7 +11,9 @@ the longest run is empty anyway.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +24,44 @@ from .words import hash_words, slices
 #: Phrases that name a licence wherever their words stand consecutively.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Opening or defining sentences of licence notices.
+#: Standard headers and defining sentences of licence notices.
 NOTICES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
     "apache-2": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "lgpl": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at",
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "all-rights-reserved": "All rights reserved",
 }
 
+#: Labels of full texts whose files are named by the licence alone.
+LABELS = {"apache": "apache-2"}
+
+
+@lru_cache(maxsize=1)
+def license_texts() -> tuple[tuple[str, str], ...]:
+    """Label and full text of the common licences, from files named label-version."""
+    files = sorted(f for f in resources.files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt"))
+    return tuple((LABELS.get(label := f.name.rsplit("-", 1)[0], label), f.read_text(encoding="utf-8")) for f in files)
+
+
+@lru_cache(maxsize=2)
+def cached_templates(texts: tuple[str, ...]) -> Templates:
+    """The automaton, built once a worker."""
+    return Templates(texts)
+
 
 class Templates:
     """A generalised suffix automaton over the words of all templates."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: Sequence[str]):
         words = hash_words([t.encode() for t in texts])
         self.sizes = np.diff(words.first).tolist()
         self.vocabulary = np.unique(words.hash)
@@ -148,30 +172,46 @@ def chain(matches: list[tuple[int, int, int, int]], size: int, gap: int) -> tupl
     return best
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, shortest: int = 3, gap: int = 8, least_share: float = 0.7) -> DataFrame:
+def largest(spans: list[tuple[int, dict]]) -> list[dict]:
+    """Of spans with their covered words, those that overlap no other that covers more."""
+    taken: list[dict] = []
+    for _, span in sorted(spans, key=lambda x: (-x[0], -x[1]["share"], x[1]["start"], x[1]["label"])):
+        if all(span["end"] <= t["start"] or span["start"] >= t["end"] for t in taken):
+            taken.append(span)
+    return taken
+
+
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, shortest: int = 3, gap: int = 8, least_share: float = 0.7, least_words: int = 25) -> DataFrame:
     """Per document: doc_id, n_words and ``spans``, an array of (label, phrase, start, end, share).
 
     Positions count words from 0.  A span with ``phrase`` true is an occurrence of a
-    phrase; the others are chains of runs of ``shortest`` words or more that cover at
-    least ``least_share`` of a notice.  A null or empty text has no words; repeated rows
+    phrase.  The others are chains of runs of ``shortest`` words or more that cover at
+    least ``least_share``, or ``least_words``, of a notice or of a licence's full text; of those that overlap, the one that covers most words
+    stands.  A null or empty text has no words; repeated rows
     give repeated results; other columns are ignored.
     """
-    labels = [*phrases.values(), *notices]
-    texts = [*phrases, *notices.values()]
+    full = license_texts()
+    labels = [*phrases.values(), *notices, *(label for label, _ in full)]
+    texts = (*phrases, *notices.values(), *(text for _, text in full))
     count = len(phrases)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates(texts)
+        templates = cached_templates(texts)
         span = pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("start", pa.int32()), ("end", pa.int32()), ("share", pa.float64())])
         least = min(shortest, *templates.sizes)
         for batch, rows in slices(batches):
             words = hash_words(rows)
             found: list[list[dict]] = [[] for _ in rows]
             matched: dict[tuple[int, int], list[tuple[int, int, int, int]]] = {}
+            chained: dict[int, list[tuple[int, dict]]] = {}
             for text, start, end in templates.runs(words.hash, words.first, least):
                 at, stretch = start - int(words.first[text]), words.hash[start:end].tolist()
-                for t, s in templates.phrases(stretch, count):
-                    found[text].append({"label": labels[t], "phrase": True, "start": at + s, "end": at + s + templates.sizes[t], "share": 1.0})
+                for t, s in templates.phrases(stretch, count + len(notices)):
+                    whole = {"label": labels[t], "phrase": t < count, "start": at + s, "end": at + s + templates.sizes[t], "share": 1.0}
+                    if t < count:
+                        found[text].append(whole)
+                    else:  # a longer match with a full text would hide it
+                        chained.setdefault(text, []).append((templates.sizes[t], whole))
                 for e, length, state in templates.matches(stretch):
                     if length >= least:
                         for t, te in templates.ends[state].items():
@@ -179,8 +219,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                                 matched.setdefault((text, t), []).append((at + e - length, at + e, te - length, te))
             for (text, t), parts in matched.items():
                 covered, s, e = chain(parts, templates.sizes[t], gap)
-                if covered >= least_share * templates.sizes[t]:
-                    found[text].append({"label": labels[t], "phrase": False, "start": s, "end": e, "share": covered / templates.sizes[t]})
+                if covered >= min(least_share * templates.sizes[t], least_words):
+                    chained.setdefault(text, []).append((covered, {"label": labels[t], "phrase": False, "start": s, "end": e, "share": covered / templates.sizes[t]}))
+            for text, spans in chained.items():
+                found[text] += largest(spans)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(words.first), pa.int64()), pa.array(found, pa.list_(span))], ["doc_id", "n_words", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

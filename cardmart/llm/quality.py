@@ -122,15 +122,12 @@ def top_k(rows: DataFrame, key: str, k: int, small: int = 10_000) -> DataFrame:
     return rows.filter(F.col(key) >= last)
 
 
-def select_quality(docs: DataFrame, labels: DataFrame, k: int | None = None, sharpness: float = 500.0, sample_rows: int = 20_000, seed: int = 0) -> DataFrame:
-    """A sample of good documents: doc_id, log_weight and sample_key of each chosen one.
+def judged(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> tuple[DataFrame, DataFrame]:
+    """Per document: doc_id and log_weight; and the labelled sample.
 
     Fits on ``labels`` (doc_id, quality 0 or 1), of which ``sample_rows`` are used at most, and
     on the n-grams of all documents.  log_weight is per n-gram and over the value that best parts good from
-    bad labelled documents.  ``k`` documents are chosen, by default as many as have a log_weight of 0 or more.
-    ``sharpness`` is the power of the weight: at 1 the sample follows the good texts' distribution,
-    while large values leave little to chance.  Null and empty texts weigh 0, as nothing speaks against them.
-    Without labels of both kinds all documents weigh 0 or more.  Repeated rows are chosen together.
+    bad labelled documents.  Null and empty texts weigh 0, as nothing speaks against them; without labels of both kinds all do or more.
     """
     checkpoint_root(docs.sparkSession)
     sample = labelled_sample(labels, "quality", sample_rows).checkpoint()
@@ -138,8 +135,25 @@ def select_quality(docs: DataFrame, labels: DataFrame, k: int | None = None, sha
     least = least_good_mean(weights, sample)
     mean = F.col("log_weight") / F.col("n_grams")
     weight = F.when(F.col("n_grams") > 0, mean - least if np.isfinite(least) else F.lit(0.0)).otherwise(0.0)
+    return weights.select("doc_id", weight.alias("log_weight")), sample
+
+
+def accept_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
+    """doc_id and log_weight of all documents that weigh 0 or more, as a filter needs them; nothing is left to chance."""
+    return judged(docs, labels, sample_rows)[0].filter("log_weight >= 0")
+
+
+def select_quality(docs: DataFrame, labels: DataFrame, k: int | None = None, share: float = 0.95, sharpness: float = 10.0, sample_rows: int = 20_000, seed: int = 0) -> DataFrame:
+    """A sample of documents that follows the good texts: doc_id, log_weight and sample_key of each chosen one.
+
+    ``k`` documents are drawn without replacement, each with a chance in proportion to its weight: e to the power of
+    ``sharpness`` n-grams' log_weight.  By default k is ``share`` of the documents that the labels let expect to be good, or all
+    without labels of both kinds.  Other seeds draw other documents.  Weights are those of :func:`judged`; repeated rows are chosen together.
+    """
+    weights, sample = judged(docs, labels, sample_rows)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = weights.select("doc_id", weight.alias("log_weight")).withColumn("sample_key", sharpness * F.col("log_weight") - F.log(-F.log(uniform)))
+    keyed = weights.withColumn("sample_key", sharpness * F.col("log_weight") - F.log(-F.log(uniform)))
     if k is None:
-        k = keyed.filter("log_weight >= 0").count()
+        good, both = sample.agg(F.avg("quality"), F.count_distinct("quality") == 2).first()
+        k = keyed.count() if not both else round(share * good * keyed.count())
     return top_k(keyed, "sample_key", k)

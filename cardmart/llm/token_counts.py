@@ -10,7 +10,6 @@ widened until one is found or the text ends.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,8 @@ from pyspark.sql import functions as F
 
 from .words import slices
 
-_WORD = re.compile(r"[^\t-\r ]+")
+#: White space that no token spans.
+SPACES = "\t\n\v\f\r "
 #: Encoded words that a worker remembers.
 REMEMBERED = 600_000
 
@@ -52,39 +52,41 @@ class WordEncoder:
             known.update(zip(part, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)).tolist(), strict=True))
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
-    def chunk(self, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Word starts in the text and token counts, as text[start:end] alone gives them."""
-        found = list(_WORD.finditer(text, start, end))
-        return np.fromiter((m.start() for m in found), np.int64, len(found)), self.counts([m[0] for m in found])
+    def chunk(self, text: str, start: int, end: int) -> np.ndarray:
+        """Where in the text the tokens of text[start:end] begin, as the chunk alone is encoded."""
+        offsets = self.tokenizer.encode(text[start:end], add_special_tokens=False).offsets
+        return np.fromiter((start + a for a, _ in offsets), np.int64, len(offsets))
 
 
 def count_in_chunks(text: str, encoder: WordEncoder, size: int, overlap: int) -> int:
-    """Tokens of a text, from overlapping chunks of about ``size`` characters."""
+    """Tokens of a text, from overlapping chunks of about ``size`` characters.
+
+    A boundary is stable where both chunks begin a token right behind white space.
+    """
     total, begin, wider = 0, 0, overlap
     end = min(size, len(text))
-    starts, counts = encoder.chunk(text, 0, end)
+    tokens = encoder.chunk(text, 0, end)
+    behind_space = lambda starts, first: [a for a in starts[starts > first].tolist() if text[a - 1] in SPACES]
     while end < len(text):
         following = max(end - overlap, begin + 1)
         reach = min(following + size, len(text))
-        next_starts, next_counts = encoder.chunk(text, following, reach)
+        next_tokens = encoder.chunk(text, following, reach)
         while True:
-            # The next chunk's first word may be cut, so only words behind white space count as stable.
-            stable = np.intersect1d(starts[starts > begin], next_starts[next_starts > following], assume_unique=True)
-            stable = stable[:1] if len(stable) else stable
-            if len(stable) or end == len(text):
+            stable = sorted(set(behind_space(tokens, max(begin, following))).intersection(behind_space(next_tokens, following)))
+            if stable or end == len(text):
                 break
+            # No common boundary: widen the overlap.
             end, wider = min(end + wider, len(text)), 2 * wider
-            starts, counts = encoder.chunk(text, begin, end)
+            tokens = encoder.chunk(text, begin, end)
             if end >= reach:
                 reach = min(end + size, len(text))
-                next_starts, next_counts = encoder.chunk(text, following, reach)
-        if not len(stable):
+                next_tokens = encoder.chunk(text, following, reach)
+        if not stable:
             break  # this chunk reaches the end of the text
-        begin, wider = int(stable[0]), overlap
-        total += int(counts[starts < begin].sum())
-        keep = next_starts >= begin
-        starts, counts, end = next_starts[keep], next_counts[keep], reach
-    return total + int(counts.sum())
+        begin, wider = stable[0], overlap
+        total += int((tokens < begin).sum())
+        tokens, end = next_tokens[next_tokens >= begin], reach
+    return total + len(tokens)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048, chunk_chars: int = 32_768, overlap_chars: int = 512) -> DataFrame:

@@ -31,8 +31,8 @@ class Model(NamedTuple):
     intercept: float
 
 
-def text_grams(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, bucket) of all character n-grams without case; with ``wanted``, only of buckets it marks."""
+def text_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text, bucket) of all character n-grams without case."""
     lower = [t.decode().lower() for t in texts]
     codes = np.frombuffer(("\n" * max(SIZES)).join(["", *lower, ""]).encode("utf-32-le"), np.uint32)
     lengths = np.fromiter(map(len, lower), np.int64, len(lower)) + max(SIZES)
@@ -44,7 +44,7 @@ def text_grams(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[np
             h = (h ^ codes[i : len(codes) - size + 1 + i]) * np.uint32(0x01000193)
             h ^= h >> np.uint32(15)
         h >>= np.uint32(32 - BITS)
-        at = np.flatnonzero(wanted[h]) if wanted is not None else np.arange(len(h))
+        at = np.arange(len(h))
         # The gap in front of a text belongs to it, so a word at its start looks like one behind a line break.
         text = np.searchsorted(ends, at, "right")
         inner = text < len(texts)
@@ -65,23 +65,32 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[0, found], pa.int64()), pa.array(total[1, found], pa.int64())], ["bucket", "toxic", "other"])
 
 
-def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, y: np.ndarray, n_columns: int, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression over sparse features, by accelerated gradient descent."""
-    w, b, w0, b0 = np.zeros(n_columns), 0.0, np.zeros(n_columns), 0.0
-    norm = np.bincount(rows, values**2, len(y)).mean() + 1
-    rate = 4.0 / norm
+def fit_logistic(columns: np.ndarray, bounds: np.ndarray, scale: np.ndarray, y: np.ndarray, steps: int, start: tuple[np.ndarray, float] | None = None, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights of scaled features and intercept of a logistic regression, by accelerated gradient descent.
+
+    Row i has the features ``columns[bounds[i]:bounds[i + 1]]``, each with its value in ``scale``.
+    """
+    sizes = np.diff(bounds)
+    w, b = start or (np.zeros(len(scale)), 0.0)
+    w0, b0 = w, b
+    square = scale**2
+    total = lambda values: np.diff(np.concatenate([[0.0], np.cumsum(values[columns])])[bounds])
+    rate = 4.0 / (total(square).mean() + 1)
     for step in range(steps):
         pull = step / (step + 3)
         v, c = w + pull * (w - w0), b + pull * (b - b0)
-        error = 1 / (1 + np.exp(-np.clip(np.bincount(rows, values * v[columns], len(y)) + c, -30, 30))) - y
+        error = 1 / (1 + np.exp(-np.clip(total(v * scale) + c, -30, 30))) - y
         w0, b0 = w, b
-        w = v - rate * (np.bincount(columns, values * error[rows], n_columns) / len(y) + penalty * v)
+        slope = scale * np.bincount(columns, np.repeat(error, sizes), len(scale)) / len(y)
+        w = v - rate * (slope + penalty * v)
         b = c - rate * error.mean()
     return w, b
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, features: int = 4096) -> Model:
-    """Fits on at most ``sample_rows`` labelled documents and the ``features`` n-grams that tell most.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, first: int = 4096) -> Model:
+    """Fits on at most ``sample_rows`` labelled documents; every n-gram bucket they hold gets a weight.
+
+    The ``first`` n-grams that tell most are fitted alone, which takes many cheap steps; a few steps over all n-grams follow from there.
 
     Without labels of both kinds the score is the share of toxic labels, or 0.
     """
@@ -91,28 +100,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000,
     n = dict(known.groupBy("toxic").count().collect())
     if len(n) < 2:
         return Model(np.zeros(0, np.int64), np.zeros(0), -20.0 if 1 not in n else 20.0)
-    ratio = F.log((F.col("toxic") + 1) / (n[1] + 2.0)) - F.log((F.col("other") + 1) / (n[0] + 2.0))
-    # Weighed by the texts that hold it, as chance makes large ratios of rare n-grams.
-    told = F.abs(ratio) * F.sqrt(F.col("toxic") / n[1] + F.col("other") / n[0])
-    counts = known.mapInArrow(_class_counts, "bucket long, toxic long, other long").groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    best = counts.select("bucket", ratio.alias("ratio"), told.alias("told")).orderBy(F.desc("told"), "bucket").limit(features).select("bucket", "ratio").collect()
-    buckets, ratios = np.array([r[0] for r in best], np.int64), np.array([r[1] for r in best])
-    place = np.full(1 << BITS, -1, np.int32)
-    place[buckets] = np.arange(len(buckets))
+    counted = known.mapInArrow(_class_counts, "bucket long, toxic long, other long").groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).toArrow()
+    buckets, toxic, other = (counted.column(c).to_numpy() for c in ("bucket", "toxic", "other"))  # one row for each bucket at most
+    ratios = np.zeros(1 << BITS)
+    ratios[buckets] = np.log((toxic + 1) / (n[1] + 2)) - np.log((other + 1) / (n[0] + 2))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
-            text, bucket = text_grams(texts, place >= 0)
+            text, bucket = text_grams(texts)
             bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(place[bucket], pa.int32()))], ["toxic", "columns"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(bucket, pa.int32()))], ["toxic", "columns"])
 
     rows = known.mapInArrow(vectors, "toxic int, columns array<int>").toArrow().combine_chunks()  # of the sample only
     lists = rows.column("columns").combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy())
-    columns = lists.flatten().to_numpy()
-    y = rows.column("toxic").to_numpy().astype(float)
-    weights, intercept = fit_logistic(np.repeat(np.arange(len(y)), sizes), columns, ratios[columns], y, len(buckets))
-    return Model(buckets, weights * ratios, intercept)
+    columns, bounds, y = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py(), rows.column("toxic").to_numpy().astype(float)
+    # Weighed by the texts that hold it, as chance makes large ratios of rare n-grams.
+    told = np.abs(ratios[buckets]) * np.sqrt(toxic / n[1] + other / n[0])
+    best = np.sort(buckets[np.argsort(-told, kind="stable")[:first]])
+    place = np.full(1 << BITS, -1, np.int32)
+    place[best] = np.arange(len(best))
+    known_first = place[columns] >= 0
+    weights = np.zeros(1 << BITS)
+    weights[best], intercept = fit_logistic(place[columns[known_first]], np.concatenate([[0], np.cumsum(known_first)])[bounds], ratios[best], y, 300)
+    weights, intercept = fit_logistic(columns, bounds, ratios, y, 10, (weights, intercept))
+    return Model(buckets, (weights * ratios)[buckets], intercept)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
@@ -121,12 +132,14 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     Null and empty texts get the score of a text without known n-grams; repeated
     rows give repeated results; other columns are ignored.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # a row a bucket
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, wanted = np.zeros(1 << BITS), np.zeros(1 << BITS, bool)
-        weights[model.buckets], wanted[model.buckets] = model.weights, True
+        model = shared.value
+        weights = np.zeros(1 << BITS)
+        weights[model.buckets] = model.weights
         for batch, texts in slices(batches):
-            text, bucket = text_grams(texts, wanted)
+            text, bucket = text_grams(texts)
             margin = np.bincount(text, weights[bucket], len(texts)) + model.intercept
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))], ["doc_id", "score"])
 

@@ -1,10 +1,11 @@
 """Held-out results of the learned operators on texts made up for the test."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from cardmart.llm.quality import select_quality, top_k
+from cardmart.llm.quality import accept_quality, select_quality, top_k
 from cardmart.llm.toxicity import fit_toxicity, score_toxicity
 
 from .made_up import prose
@@ -41,14 +42,30 @@ def test_toxicity_of_held_out_texts(spark, rows):
 def test_quality_keeps_good_held_out_texts(spark, rows):
     docs = spark.createDataFrame([r[:2] for r in rows] + [(1000, None), (1001, "")], DOCS)
     labels = spark.createDataFrame([r[:1] + r[2:3] for r in rows if r[0] % 3], "doc_id long, quality int")
-    chosen = {r.doc_id for r in select_quality(docs, labels).collect()}
+    chosen = {r.doc_id for r in accept_quality(docs, labels).collect()}
     held = [r for r in rows if r[0] % 3 == 0]
     assert {1000, 1001} <= chosen
     assert sum((r[0] in chosen) for r in held if r[2]) >= 0.99 * sum(r[2] for r in held)
     assert sum((r[0] in chosen) for r in held if not r[2]) <= 0.05 * len(held)
-    assert select_quality(docs, labels.limit(0)).count() == 602
-    assert select_quality(docs, labels, k=50, sharpness=1.0).count() == 50
-    assert select_quality(docs.limit(0), labels).collect() == []
+    assert accept_quality(docs, labels.limit(0)).count() == select_quality(docs, labels.limit(0)).count() == 602
+    assert accept_quality(docs.limit(0), labels).collect() == select_quality(docs.limit(0), labels).collect() == []
+
+
+def test_samples_follow_the_good_texts_and_differ_by_seed(spark, rows):
+    docs = spark.createDataFrame([r[:2] for r in rows], DOCS)
+    labels = spark.createDataFrame([r[:1] + r[2:3] for r in rows if r[0] % 3], "doc_id long, quality int")
+    good = {r[0] for r in rows if r[2]}
+    words = lambda ids: Counter(w for r in rows if r[0] in ids for w in r[1].lower().replace(".", "").split())
+    want, samples = words(good), []
+    for seed in (1, 2):
+        chosen = {r.doc_id for r in select_quality(docs, labels, k=240, seed=seed).collect()}
+        assert len(chosen) == 240 and len(chosen - good) <= 5
+        got = words(chosen)
+        common = [w for w, n in want.most_common(15)]
+        assert all(0.7 < (got[w] / got.total()) / (want[w] / want.total()) < 1.4 for w in common)
+        samples.append(chosen)
+    assert len(samples[0] - samples[1]) > 60
+    assert select_quality(docs, labels).count() == round(0.95 * 480 / 600 * 600)
 
 
 @pytest.mark.parametrize("k", [0, 1, 7, 500, 1999, 2000, 9999])

@@ -45,12 +45,13 @@ def test_plan_has_no_python(spark):
     assert "Python" not in plan and "Arrow" not in plan and "CartesianProduct" not in plan
 
 
-def test_repeated_rows_stay_once(spark):
+def test_repeated_rows_stay_once(spark, tmp_path):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     rng = random.Random(15)
     rows = [(i, prose(rng, 60)) for i in range(5)]
     docs = spark.createDataFrame([*rows, *rows, (None, "a b"), (None, "c d")], "doc_id long, text string").repartition(3)
-    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()]
     assert sorted(r for r in got if r[0] is not None) == rows and len(got) == 7
 
 
@@ -71,3 +72,17 @@ def test_pipeline(spark, tmp_path):
     assert set(out) == {*range(80), 203, 204, 205}
     assert passage in out[203].decoded and passage not in out[204].decoded
     assert out[5].decoded == rows[5][1] and out[205].ids == [2]
+
+
+def test_no_near_copy_survives_as_a_remnant(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(16)
+    first = [(i, prose(rng, rng.randrange(110, 300))) for i in range(30)]
+    copies = [(100 + i, edited(rng, t.replace("\n", " "), 2)) for i, t in first]
+    docs = spark.createDataFrame([(*r, 0, 0) for r in first + copies], "doc_id long, text string, id int, own int").repartition(3)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    cut = corpus_pipeline.drop_repeats(spark, docs, str(tmp_path))
+    kept = corpus_pipeline.drop_near_duplicates(spark, cut, str(tmp_path))
+    assert kept.columns == docs.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == first
+    empty = docs.limit(0)
+    assert corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_repeats(spark, empty, str(tmp_path)), str(tmp_path)).collect() == []
