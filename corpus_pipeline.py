@@ -50,12 +50,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     stored, digest = table(spark, sf_dir, "documents").select("doc_id", "text"), F.xxhash64("text").alias("digest")
     was, now = stored.select("doc_id", digest), docs.select("doc_id", digest)
     shorter = was.join(now, "doc_id").filter(was["digest"] != now["digest"]).select("doc_id")
-    both = docs.select("doc_id", "text", F.lit(0).alias("form")).union(stored.join(shorter, "doc_id", "left_semi").withColumn("form", F.lit(1)))
+    folder = scratch_dir(spark, "stored-texts")  # found once, read twice
+    stored.join(shorter, "doc_id", "left_semi").write.parquet(folder)
+    both = docs.select("doc_id", "text", F.lit(0).alias("form")).union(spark.read.schema(stored.schema).parquet(folder).withColumn("form", F.lit(1)))
     name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "form")).alias("doc_id")
     classes = near_duplicate_classes(both.select(name, "text"))
     later = classes.filter(F.col("class_id.doc_id") < F.col("doc_id.doc_id")).select("doc_id.doc_id").distinct()
     own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("own")
-    kept = keep(docs, later, "left_anti").select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), digest, own)
+    # Joined by doc_id alone, the rows needn't move again for the repeated ones to meet.
+    kept = docs.join(later, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), digest, own)
     return kept.dropDuplicates(["id", "digest", "own"]).select("doc.*")
 
 
