@@ -36,21 +36,21 @@ def text_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lower = [t.decode().lower() for t in texts]
     codes = np.frombuffer(("\n" * max(SIZES)).join(["", *lower, ""]).encode("utf-32-le"), np.uint32)
     lengths = np.fromiter(map(len, lower), np.int64, len(lower)) + max(SIZES)
-    ends = np.cumsum(lengths)
-    found = []
+    hashes = []
     for size in SIZES:
         h = np.full(len(codes) - size + 1, size, np.uint32)
         for i in range(size):
             h = (h ^ codes[i : len(codes) - size + 1 + i]) * np.uint32(0x01000193)
             h ^= h >> np.uint32(15)
-        h >>= np.uint32(32 - BITS)
-        at = np.arange(len(h))
-        # The gap in front of a text belongs to it, so a word at its start looks like one behind a line break.
-        text = np.searchsorted(ends, at, "right")
-        inner = text < len(texts)
-        found.append((text[inner] << BITS) | h[at[inner]])
-    both = np.unique(np.concatenate(found))
-    return both >> BITS, both & ((1 << BITS) - 1)
+        hashes.append(h >> np.uint32(32 - BITS))
+    found, last = [np.zeros(0, np.uint32)], np.empty(1 << BITS, np.int64)
+    # The gap in front of a text belongs to it, so a word at its start looks like one behind a line break.
+    for end, length in zip(np.cumsum(lengths).tolist(), lengths.tolist(), strict=True):
+        own = np.concatenate([h[end - length : end] for h in hashes])
+        place = np.arange(len(own))
+        last[own] = place
+        found.append(own[last[own] == place])  # each bucket once, where it stands last
+    return np.repeat(np.arange(len(texts)), [len(x) for x in found[1:]]), np.concatenate(found).astype(np.int64)
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
