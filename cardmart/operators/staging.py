@@ -39,9 +39,10 @@ def _cleaned_results(raw_results: DataFrame) -> DataFrame:
     )
 
 
-def stage_raw_results(raw_results: DataFrame) -> DataFrame:
-    """One typed match row per kept raw result row."""
+def stage_raw_results(raw_results: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """One typed match row per kept raw result row, with the other columns to keep."""
     df = _cleaned_results(raw_results).select(
+        *keep,
         "event",
         parse.event_name("event").alias("event_name"),
         parse.event_year("event").alias("event_year"),
@@ -56,6 +57,7 @@ def stage_raw_results(raw_results: DataFrame) -> DataFrame:
         parse.parse_duration("_t").alias("match_duration_seconds"),
     )
     return df.select(
+        *keep,
         "event",
         "event_name",
         "event_year",
@@ -170,6 +172,12 @@ def parse_match_durations(raw_results: DataFrame) -> DataFrame:
     )
 
 
+def result_reject_reason() -> Column:
+    """Why staging drops a raw result row; NULL for a kept one.  A header text in one column wins over a NULL in the other."""
+    return F.when(F.coalesce(is_header_row(), F.lit(False)), F.lit("header")).when(
+        F.col("results").isNull() | F.col("no").isNull(), F.lit("null_filter"))
+
+
 def staging_rejects(raw_infobox: DataFrame, raw_results: DataFrame,
                     year_min: int = YEAR_MIN, year_max: int = YEAR_MAX) -> DataFrame:
     """Raw rows that staging drops, each with the first reason it fails."""
@@ -189,15 +197,9 @@ def staging_rejects(raw_infobox: DataFrame, raw_results: DataFrame,
         "page_id",
         "scraped_at",
     ).filter(F.col("reason").isNotNull())
-    header = is_header_row()
-    res_reason = F.when(F.col("results").isNull() | F.col("no").isNull(), F.lit("null_filter")).when(
-        header, F.lit("header")
-    )
-    # A header text in one column wins over a NULL in the other.
-    res_reason = F.when(F.coalesce(header, F.lit(False)), F.lit("header")).otherwise(res_reason)
     res = raw_results.select(
         F.lit("raw_results").alias("source"),
-        res_reason.alias("reason"),
+        result_reject_reason().alias("reason"),
         "event",
         "no",
         "results",

@@ -8,15 +8,19 @@ decides whether to show, write or count the result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics as an
 from ..operators import credits as cr
+from ..operators import event_master as em
 from ..operators import quality as qa
 from ..operators import staging as st
 from ..operators.weighted import expand, weighted_result_metrics
 from ..sources.raw import read_pages, read_raw
-from . import scrape
+from . import clean, scrape
+from .clean import CleanHistory
 from .scrape import PageRun
 from .warehouse import Warehouse, with_parents
 
@@ -361,6 +365,58 @@ def orphan_matches(spark, data_dir):
     return qa.orphan_matches(w.stage_raw_results, w.dim_event, w.raw_results)
 
 
+def standardization_checks(spark, data_dir):
+    """Titles, promotions, venues, locations and teams that are written in several ways."""
+    from ..operators import standards
+
+    w = _wh(spark, data_dir)
+    w.share({"dim_title", "dim_wrestler", "dim_promotion", "dim_venue", "dim_location"})
+    aliases = em.promotion_aliases(w.staged("stage_raw_infobox"))
+    return standards.standardization_checks(w.dim_title, w.dim_promotion, w.dim_venue, w.dim_location, w.dim_wrestler, aliases)
+
+
+# ------------------------------------------------------------ clean history
+
+
+def promotion_aliases(spark, data_dir):
+    """Every spelling of a promotion with one label for all that mean the same."""
+    return em.promotion_aliases(_wh(spark, data_dir).stage_raw_infobox)
+
+
+def event_master(spark, data_dir):
+    """One record per event with the latest known value of each detail."""
+    return CleanHistory.from_dir(spark, data_dir).master
+
+
+def clean_match_history(spark, data_dir):
+    """Every match once, with its event's best-known details; rows without an event go to a table of their own."""
+    return clean.write_clean_history(CleanHistory.from_dir(spark, data_dir))
+
+
+def match_type_trends(spark, data_dir):
+    """How often each match type was used in each year."""
+    from ..operators import clean_history
+
+    return clean_history.match_type_trends(CleanHistory.from_dir(spark, data_dir).matches)
+
+
+def participant_profiles(spark, data_dir):
+    """One document per performer or team: record, titles and all matches."""
+    from ..operators import clean_history
+
+    return clean_history.participant_profiles(CleanHistory.from_dir(spark, data_dir).matches)
+
+
+def match_row_trace(spark, data_dir):
+    """Where each scraped match row was lost, or how many report rows it became."""
+    return clean.match_row_trace(_wh(spark, data_dir))
+
+
+def match_report_changes(spark, data_dir, since=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)):
+    """Rows to add to and to delete from a copy of the match report made before ``since``."""
+    return clean.match_report_changes(spark, read_raw(spark, data_dir, "raw_infobox"), read_raw(spark, data_dir, "raw_results"), since)
+
+
 # ---------------------------------------------------------- page extraction
 
 
