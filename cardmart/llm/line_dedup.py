@@ -10,6 +10,7 @@ compared only between different blocks around the same fingerprint.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from .words import Words, hash_words, mix, slices, span_hashes
 
 #: Bits of the filter for fingerprints that occur again.  A crowded filter lets more blocks through to the exact comparison; it loses none.
 FILTER_BITS = 1 << 27
+#: A hash that more than one in so many rows carry is hot; there are at most this many of them.
+HOT_HASHES = 1000
 #: Names a row by its doc_id and a hash of doc_id and text.
 ROW = "struct(doc_id, xxhash64(doc_id, text) AS hash) AS row"
 
@@ -60,6 +63,16 @@ def _among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def _behind_first(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows that stand behind the ``first`` place of their hash; ``firsts`` also tells how many rows (``n``) each repeated hash has.
+
+    The few hot hashes are broadcast, so the rows of a passage with countless copies stay where they are.
+    """
+    hot = F.broadcast(firsts.filter(F.col("n") * HOT_HASHES > firsts.agg(F.sum("n")).scalar()).select("hash", "first"))
+    rare = rows.join(hot, "hash", "left_anti").join(firsts.select("hash", "first"), "hash")
+    return rows.join(hot, "hash").unionByName(rare).filter(F.struct("row", "start") > F.col("first")).select("row", "start", "size")
+
+
 def repeated_runs(docs: DataFrame, gram_words: int = 25, sure_words: int = 50) -> DataFrame:
     """Runs of words that occur earlier in the corpus: ``row`` (as ROW) and ``runs``, an array of (start, size) in words."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -99,12 +112,15 @@ def repeated_runs(docs: DataFrame, gram_words: int = 25, sure_words: int = 50) -
     place = F.struct("row", "start")
     firsts = blocks.groupBy("hash").agg(F.min(F.struct("row", "start", "gram", "key")).alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = _stored(firsts.select("hash", F.struct("first.row", "first.start").alias("first"), "first.gram", "first.key", "n"), "passage-firsts")
-    later = blocks.select("row", "start", "size", "hash").join(firsts.filter("n > 1").select("hash", "first"), "hash").filter(place > F.col("first"))
+    later = _behind_first(blocks.select("row", "start", "size", "hash"), firsts.filter("n > 1"))
     varied = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
-    compared = docs.sparkSession.sparkContext.broadcast(_bits(firsts.join(varied, "gram", "left_semi").select(F.col("key").alias("hash"))))
+    names = F.explode(F.array("key", "first.row.hash")).alias("hash")  # blocks to compare, and the texts that hold them
+    compared = docs.sparkSession.sparkContext.broadcast(_bits(firsts.join(varied, "gram", "left_semi").select(names)))
 
     def single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
+            holds = _among(batch.column("row").field("hash").to_numpy(zero_copy_only=False).view(np.uint64), compared.value)
+            batch, texts = batch.filter(pa.array(holds)), list(compress(texts, holds))
             words, runs, first, (*_, key) = cut_blocks(batch, texts)
             runs = runs[np.repeat(_among(key, compared.value), np.diff(first))]
             text = np.searchsorted(words.first, runs, "right") - 1
@@ -112,9 +128,9 @@ def repeated_runs(docs: DataFrame, gram_words: int = 25, sure_words: int = 50) -
             yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(text)), pa.array(runs - words.first[text], pa.int32()), pa.array(hashes.view(np.int64))], ["row", "start", "hash"])
 
     single = _stored(rows.mapInArrow(single_runs, f"{row_kind}, start int, hash long"), "passage-runs")
-    known = single.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    again = single.join(known, "hash").filter(place > F.col("first")).select("row", "start", F.lit(sure_words).alias("size"))
-    return later.select("row", "start", "size").union(again).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+    known = _stored(single.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"), "passage-run-firsts")
+    again = _behind_first(single.withColumn("size", F.lit(sure_words)), known)
+    return later.union(again).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
 
 
 def without_runs(text: str, runs: list[dict]) -> tuple[str, int]:
