@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardmart.functions import text
 from cardmart.operators import analytics as an
 from cardmart.operators import credits as cr
-from cardmart.operators import history, names, quality
+from cardmart.operators import approx, history, names, quality
 from cardmart.operators import staging as st
 from cardmart.operators.weighted import weighted_result_metrics
 from cardmart.plans import jobs
@@ -186,3 +186,26 @@ def test_raw_tables_are_parsed_once_where_models_share_them(spark, data_root):
     scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("raw_results.parquet") + df._jdf.queryExecution().executedPlan().toString().count("sf0.001/raw_")
     assert scans(jobs.report_match_metrics(spark, folder)) == 0  # it reads what was staged
     assert scans(jobs.dim_title(spark, folder)) == 1  # and this writes nothing
+
+
+def test_approximate_figures_stay_near_exact_ones(reports):
+    sides = groups([r for r in reports.r if r.event_year is not None and r.wrestler_name is not None], "event_year")
+    got = {r.event_year: r.approx_participants for r in approx.approx_participants_by_year(reports.weighted).collect()}
+    assert got.keys() == {y for (y,) in sides}
+    for (year,), x in sides.items():
+        assert abs(got[year] - distinct(x, "wrestler_name")) <= 0.05 * distinct(x, "wrestler_name")
+    lengths = groups([r for r in reports.m if r.match_type is not None and r.match_duration_seconds is not None], "match_type")
+    found = approx.approx_duration_quantiles(reports.matches).collect()
+    assert {(r.match_type, r.n) for r in found} == {(t, len(x)) for (t,), x in lengths.items()}
+    for r in found:
+        ranked = sorted(x.match_duration_seconds for x in lengths[r.match_type,])
+        for q, value in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.9, r.p90)):
+            assert any(ranked[i - 1] == value for i in range(1, r.n + 1) if abs(i - q * r.n) <= 0.01 * r.n + 1)
+    credits = cr.weighted_participant_credits(reports.weighted)
+    exact = Counter()
+    for r in credits.collect():
+        exact[r.credited_name] += r.n
+    often = {r.credited_name: r.est_count for r in approx.approx_frequent_participants(credits).collect()}
+    share = lambda name: exact[name] / exact.total()
+    assert {x for x in exact if share(x) >= 0.001} <= often.keys()
+    assert all(share(x) >= 0.0005 and abs(n - exact[x]) <= 0.0005 * exact.total() for x, n in often.items())
