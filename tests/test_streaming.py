@@ -81,3 +81,18 @@ def test_infobox_upsert_picks_latest(spark, data_root):
                                          & (F.col("page_id") == F.col("m.page_id"))).drop("m")
     assert got.count() == top.count()
     assert got.select(*cands.columns).exceptAll(cands).count() == 0
+
+
+def test_first_appearances(spark):
+    from .fixture_rows import raw_tables
+
+    # A card seen again later, and a name that one row holds twice; all made up.
+    later = [("Gala (1990)", "9", "Ann defeated Bo", None, None), ("Gala (1990)", "9", "Flo defeated Flo", None, None)]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(work, "src")
+    raw_tables(spark, extra_results=later)[1].repartition(3).write.parquet(src)
+    got = upserts.stream_first_appearances(spark, src, os.path.join(work, "job"), max_files_per_trigger=1).collect()
+    assert {(r.wrestler_name, r.first_seen.hour, r.first_event, r.first_page_id, r.n_rows) for r in got} == {
+        ("Ann", 1, "Gala (1990)", 101, 4), ("Bo", 1, "Gala (1990)", 101, 4), ("Ann and Bo", 2, "Gala (1990)", 102, 1),
+        ("The Owls (Cy, Di, and Ed)", 2, "Gala (1990)", 102, 1), ("Cy", 3, "Gala (1992)", 103, 1),
+        ("Di", 5, "Gala (2020)", 105, 1), ("Ed", 5, "Gala (2020)", 105, 1), ("Flo", 10, "Gala (1990)", 110, 1)}
