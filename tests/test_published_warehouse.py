@@ -72,3 +72,12 @@ def test_cohorts(spark):
     career = spark.createDataFrame([("Ann", "1990"), ("Ann", "1992"), ("Bo", "1990"), ("Cy", "1991")], "credited_name string, event_year string")
     got = sorted(map(tuple, debut_cohorts(career).collect()))
     assert got == [(1990, 0, 2, 2, 1.0), (1990, 2, 1, 2, 0.5), (1991, 0, 1, 1, 1.0)]
+
+
+def test_referential_checks_copy_no_dimension(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 1), (None, 1), ("b", None)], "k string, n bigint")
+    tables = {"child": rows, "parent": spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "k string, n bigint"), "none": rows.limit(0)}
+    found = qa.referential_checks(tables, [("child", "k", "parent"), ("child", "n", "parent"), ("child", "n", "none"), ("none", "k", "parent")])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # names of checks to their counts
+    got = sorted((r.model, r.column_name, r.parent, r.failures, r.null_rows) for r in found.collect())
+    assert got == [("child", "k", "parent", 2, 1), ("child", "n", "none", 3, 1), ("child", "n", "parent", 0, 1), ("none", "k", "parent", 0, 0)]
