@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
 from cardmart.operators import extraction as ex
+from cardmart.sources import pages as page_source
 from cardmart.sources.pages import page_elements, shred_page
 
 SCHEMA = T.StructType([
@@ -145,3 +147,10 @@ def test_broken_markup_never_raises():
     for html in ["<table><tr><td>a<td>b", "<<<>>>", "<a href='x'>", "</td></tr></table>", "\x00<p>"]:
         rows = shred_page(1, html)
         assert isinstance(rows, list)
+
+
+def test_elements_are_handed_on_in_small_batches():
+    html = "<ul>" + "<li>x</li>" * 7_000 + "</ul>"
+    batch = pa.RecordBatch.from_pydict({"page_id": [1, 2], "html": [html, html]})
+    sizes = [b.num_rows for b in page_source._shred_batches(iter([batch]))]
+    assert max(sizes) <= 5_000 and sum(sizes) == 2 * len(page_source.shred_page(1, html))
