@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardmart.plans import build, scrape
+from cardmart.plans import build, jobs, scrape
 from cardmart.plans.warehouse import Warehouse
 from cardmart.sources.ordered_files import read_in_order, write_in_order
 
@@ -94,3 +94,12 @@ def test_sorted_models(spark, tmp_path):
     assert sorted(map(str, back.collect())) == sorted(map(str, w.report_result_metrics.select(back.columns).collect()))
     titles = [r.title for r in read_in_order(spark, f"{folder}/dim_title").orderBy("position").collect()]
     assert titles == sorted(titles) and len(titles) == w.dim_title.agg(F.count("*")).first()[0]
+
+
+def test_analyses_read_stored_reports(spark, tmp_path):
+    info, results = raw_tables(spark)
+    info.write.parquet(f"{tmp_path}/raw_infobox.parquet")
+    results.write.parquet(f"{tmp_path}/raw_results.parquet")
+    for job in (jobs.attendance_extremes,):
+        files = job(spark, str(tmp_path)).inputFiles()
+        assert files and not any("/stage_raw_" in f for f in files)
