@@ -100,6 +100,6 @@ def test_analyses_read_stored_reports(spark, tmp_path):
     info, results = raw_tables(spark)
     info.write.parquet(f"{tmp_path}/raw_infobox.parquet")
     results.write.parquet(f"{tmp_path}/raw_results.parquet")
-    for job in (jobs.attendance_extremes,):
+    for job in (build.event_analytics_report, jobs.attendance_extremes):
         files = job(spark, str(tmp_path)).inputFiles()
         assert files and not any("/stage_raw_" in f for f in files)
