@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardmart.plans import build, jobs, scrape
 from cardmart.plans.warehouse import Warehouse
+from cardmart.sources.csvfiles import read_csv
 from cardmart.sources.ordered_files import read_in_order, write_in_order
 
 from .fixture_rows import T0, raw_tables
@@ -96,6 +97,18 @@ def test_sorted_models(spark, tmp_path):
     assert titles == sorted(titles) and len(titles) == w.dim_title.agg(F.count("*")).first()[0]
 
 
+def test_exported_result_report_is_compressed_and_whole(spark, tmp_path):
+    info, results = raw_tables(spark)
+    info.write.parquet(f"{tmp_path}/raw_infobox.parquet")
+    results.write.parquet(f"{tmp_path}/raw_results.parquet")
+    w = Warehouse(spark, info, results)
+    assert sorted(map(str, build.export_reports_csv(spark, str(tmp_path), str(tmp_path)).collect())) == sorted(map(str, w.report_match_metrics.collect()))
+    folder = glob.glob(f"{tmp_path}/reports-*/report_result_metrics")[0]
+    assert all(f.endswith(".csv.gz") for f in glob.glob(f"{folder}/part-*"))
+    want = w.report_result_metrics
+    assert sorted(map(str, read_csv(spark, folder, want.schema).collect())) == sorted(map(str, want.collect()))
+
+
 def test_analyses_read_stored_reports(spark, tmp_path):
     info, results = raw_tables(spark)
     info.write.parquet(f"{tmp_path}/raw_infobox.parquet")
