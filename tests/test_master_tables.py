@@ -97,6 +97,12 @@ def test_sorted_models(spark, tmp_path):
     assert titles == sorted(titles) and len(titles) == w.dim_title.agg(F.count("*")).first()[0]
 
 
+def test_copies_of_one_row_are_sorted_into_many_files(spark, tmp_path):
+    write_in_order(spark.createDataFrame([("a",)], "name string").withColumn("n", F.lit(100_000)), f"{tmp_path}/t", ["name"], weight="n")
+    assert len(glob.glob(f"{tmp_path}/t/part-*")) > 3
+    assert read_in_order(spark, f"{tmp_path}/t").agg(F.count("*"), F.max("position")).first()[:] == (100_000, 100_000)
+
+
 def test_exported_result_report_is_compressed_and_whole(spark, tmp_path):
     info, results = raw_tables(spark)
     info.write.parquet(f"{tmp_path}/raw_infobox.parquet")
