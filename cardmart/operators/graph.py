@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-from .components import connected_components
+from ..session import checkpoint_root, stored
+from .components import giant_components
 from .history import meetings
 
 MATCH_KEYS = ["event_name", "event_year", "match_number"]
@@ -21,14 +21,13 @@ MATCH_KEYS = ["event_name", "event_year", "match_number"]
 def opponent_components(weighted_results: DataFrame) -> DataFrame:
     """Connected circles of sides that shared a match.
 
-    Sides link through the matches they appear in (a bipartite graph of
-    sides and matches), so a battle royal adds one edge per entrant rather
-    than one per pair of entrants.  A component is named by its least name.
+    Each side of a match is linked to the match's least name, so a battle royal adds one edge per
+    entrant rather than one per pair of entrants.  A component is named by its least name.
     """
-    # Matches sort behind every name, so the least node of a component is a side.
-    match = F.concat(F.lit("\U0010ffff"), F.md5(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in MATCH_KEYS])))
-    edges = weighted_results.filter(F.col("wrestler_name").isNotNull()).select(F.col("wrestler_name").alias("a"), match.alias("b"))
-    found = connected_components(edges).filter(~F.col("node").startswith("\U0010ffff")).select(F.col("node").alias("wrestler_name"), "component")
+    sides = weighted_results.filter(F.col("wrestler_name").isNotNull()).select(*MATCH_KEYS, "wrestler_name").distinct()
+    first = sides.groupBy(*MATCH_KEYS).agg(F.min("wrestler_name").alias("_first"))
+    edges = sides.join(first, MATCH_KEYS, "left").select(F.col("wrestler_name").alias("a"), F.coalesce("_first", "wrestler_name").alias("b"))
+    found = stored(giant_components(edges).select(F.col("node").alias("wrestler_name"), "component"), "circles")
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return found.join(sizes, "component").select("wrestler_name", "component", "component_size")
 
