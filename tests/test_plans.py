@@ -32,3 +32,14 @@ def test_plan(spark, data_root, job):
     assert "BroadcastNestedLoopJoin" not in plan
     if job not in PYTHON_STEPS:
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInArrow" not in plan
+
+
+def test_names_are_cleaned_once(spark):
+    from cardmart.operators.dimensions import cleaned_participants
+
+    staged = spark.range(3).selectExpr("'Gala' event_name", "'1990' event_year", "id match_number", "concat('Ann ', id) match_winner",
+                                       "'' match_loser", "cast(null as string) draw_participant_1", "'  ' draw_participant_2")
+    names = cleaned_participants(staged.repartition(2))
+    plan = names._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan.split("Generate")[0]
+    assert sorted(r.wrestler_name for r in names.collect()) == ["Ann 0", "Ann 1", "Ann 2"]
