@@ -91,6 +91,28 @@ def test_weighted_result_report_expands_exactly(wh):
     assert direct == expanded
 
 
+@pytest.mark.parametrize("columns", [(), ("wrestler_name",), ("title", "participant_role"), ("match_number", "match_type"),
+                                     ("event_name", "match_duration_seconds", "wrestler_name")])
+def test_columns_of_the_weighted_result_report_expand_exactly(wh, columns):
+    w = weighted_result_metrics(wh.fact_match_metrics, wh.bridge_match_wrestler, wh.dim_event, wh.dim_match_type,
+                                wh.dim_title, wh.dim_wrestler, columns=columns)
+    assert w.columns == [*columns, "n"]
+    direct = sorted(map(str, wh.report_result_metrics.select(*columns).collect()))
+    assert direct == sorted(map(str, expand(w.select("*", F.lit(0).alias("_one"))).select(*columns).collect()))
+
+
+def test_participants_are_not_paired_with_variants_of_a_match(spark):
+    # Made up: one match, fetched fifty times with another length and another loser each time.
+    fact = spark.range(50).selectExpr("'e' dim_event_key", "1L match_number", "'t' dim_match_type_key", "'b' dim_title_key",
+                                      "true is_championship_match", "id match_duration_seconds")
+    bridge = spark.range(50).selectExpr("'e' dim_event_key", "1L match_number", "'loser' participant_role", "string(id) dim_wrestler_key")
+    event = spark.sql("select 'e' dim_event_key, 'Gala' event_name, '1990' event_year")
+    kind, belt = spark.sql("select 't' dim_match_type_key, 'Cage' match_type"), spark.sql("select 'b' dim_title_key, 'Belt' title")
+    names = spark.range(50).selectExpr("string(id) dim_wrestler_key", "concat('Ann ', id) wrestler_name")
+    rows = weighted_result_metrics(fact, bridge, event, kind, belt, names, columns=("event_name", "wrestler_name")).collect()
+    assert len(rows) == 50 and all(r.n == 50 for r in rows)
+
+
 def test_exactly_one_check_fails(wh):
     checks = qa.run_checks(wh.build()).collect()
     assert len(checks) == 26
