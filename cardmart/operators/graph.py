@@ -1,18 +1,20 @@
 """Graph jobs over sides and matches: opponent circles and a win-rank score.
 
 Both are iterative DataFrame jobs.  Each round is a join and an aggregate;
-every round the working table is checkpointed to the shared
+every round the working table is stored in the shared
 checkpoint folder so the plan never grows with the number of rounds, and
 a lost executor only repeats the rounds since the last checkpoint.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, stored
+from ..session import stored
 from .components import giant_components
+from .facts import growing
 from .history import meetings
 
 MATCH_KEYS = ["event_name", "event_year", "match_number"]
@@ -36,42 +38,41 @@ def participant_win_rank(weighted_results: DataFrame, damping: float = 0.85, tol
     """Random-surfer score over the who-beat-whom graph (edges loser -> winner).
 
     Dangling mass (sides that never lost) is spread evenly.  Iterates until
-    no score changes by more than ``tol`` of itself.
+    no score changes by more than ``tol`` of itself.  The rounds know sides by number, and the
+    edges are dealt out by loser once, so a round shuffles only scores.
     """
-    spark = weighted_results.sparkSession
-    checkpoint_root(spark)
-    m = meetings(weighted_results)
-    edges = m.groupBy(F.col("loser").alias("src"), F.col("winner").alias("dst")).agg(
-        F.count(F.lit(1)).cast("double").alias("w")
-    )
-    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
+    parts = int(weighted_results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = stored(meetings(weighted_results).groupBy("loser", "winner").agg(F.count(F.lit(1)).cast("double").alias("w")), "edges")
+    out = edges.groupBy("loser").agg(F.sum("w").alias("out"))
     roles = weighted_results.filter(F.col("participant_role").isin("winner", "loser"))
-    nodes = roles.select(F.col("wrestler_name").alias("v")).distinct()
-    nodes = nodes.join(out.select(F.col("src").alias("v"), F.lit(True).alias("has_out")), "v", "left").select(
-        "v", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).checkpoint()
+    nodes = roles.select("wrestler_name").distinct().join(growing(out), F.col("wrestler_name") == F.col("loser"), "left")
+    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("v"), "wrestler_name", "out"), "sides")
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("v").alias("wrestler_name"), F.lit(0.0).alias("score"))
-    scores = nodes.select("v", "has_out", F.lit(1.0 / n).alias("s")).checkpoint()
+        return nodes.select("wrestler_name", F.lit(0.0).alias("score"))
+    loser = nodes.select(F.col("v").alias("src"), F.col("wrestler_name").alias("loser"), "out")
+    winner = nodes.select(F.col("v").alias("dst"), F.col("wrestler_name").alias("winner"))
+    edges = edges.join(growing(loser), "loser").join(growing(winner), "winner").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    edges = edges.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    scores = nodes.select("v", F.col("out").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("s"))
     while True:
         dangling = scores.filter(~F.col("has_out")).agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
-        flow = scores.join(edges, scores["v"] == edges["src"]).groupBy("dst").agg(
+        flow = edges.join(growing(scores), edges["src"] == scores["v"]).groupBy("dst").agg(
             F.sum(F.col("s") * F.col("p")).alias("f")
         )
         base = F.lit((1 - damping) / n)
-        new = (
-            scores.join(flow, scores["v"] == flow["dst"], "left")
+        new = stored(
+            scores.join(growing(flow), scores["v"] == flow["dst"], "left")
             .select(
                 "v", "has_out",
                 (base + damping * (F.coalesce("f", F.lit(0.0)) + dangling / n)).alias("s"),
                 F.col("s").alias("_old"),
-            )
-            .checkpoint()
+            ),
+            "scores",
         )
         delta = new.agg(F.max(F.abs(F.col("s") - F.col("_old")) / F.col("s"))).first()[0]
         scores = new.drop("_old")
         if delta is None or delta < tol:
             break
-    return scores.select(F.col("v").alias("wrestler_name"), F.col("s").alias("score"))
+    edges.unpersist()
+    return nodes.join(growing(scores), "v").select("wrestler_name", F.col("s").alias("score"))
