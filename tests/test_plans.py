@@ -43,3 +43,9 @@ def test_names_are_cleaned_once(spark):
     plan = names._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_replace" not in plan.split("Generate")[0]
     assert sorted(r.wrestler_name for r in names.collect()) == ["Ann 0", "Ann 1", "Ann 2"]
+
+
+def test_event_report_copies_no_table_to_every_machine(spark, data_root):
+    df = jobs.report_event_metrics(spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
+    assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
